@@ -38,10 +38,9 @@ def window_triples(events: DataFrame, seconds: int, predicates: Sequence[str] |
     if integer_only:
         df = df.filter(F.col("o_kind") == "integer")
     df = add_window_start(df, seconds)
-    return (
-        df.groupBy("window_start", "s", "p", "o")
-        .agg(F.first("o_kind").alias("o_kind"), F.first("o_num").alias("o_num"))
-    )
+    # o_kind and o_num are functions of o, so grouping on them too keeps one row per
+    # (window, s, p, o) while the aggregate stays a hash aggregate with no buffers.
+    return df.select("window_start", "s", "p", "o", "o_kind", "o_num").distinct()
 
 
 def sliding_windows(events: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:

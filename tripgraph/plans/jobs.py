@@ -18,6 +18,7 @@ from tripgraph.operators import graph as gr
 from tripgraph.operators import windows as win
 from tripgraph.operators.compare import agreement, compare_results
 from tripgraph.operators.ordering import dense_index
+from tripgraph.operators.partitioning import spread
 from tripgraph.plans import suite
 from tripgraph.sinks import export
 from tripgraph.sources import capture, results, snapshots, timetable
@@ -32,21 +33,27 @@ def _path(data_dir: str, name: str) -> str:
 
 # ---------------------------------------------------------------- inputs
 
-def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.read_capture_table(spark, _path(data_dir, "capture_log"))
+def capture_lines(spark: SparkSession, data_dir: str, predicates: list[str] | None = None) -> DataFrame:
+    """Raw capture lines, spread over the cluster; with ``predicates``, only lines that may carry them."""
+    lines = capture.read_capture_table(spark, _path(data_dir, "capture_log"))
+    if predicates:
+        lines = capture.keep_predicates(lines, predicates)
+    return spread(lines, ["line_id"])
 
 
-def capture_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_events(spark: SparkSession, data_dir: str, predicates: list[str] | None = None) -> DataFrame:
     """Typed events of the capture log (``seq, ts, s, p, o, o_kind, o_num``)."""
-    return capture.parse_capture(capture_lines(spark, data_dir))
+    return capture.parse_capture(capture_lines(spark, data_dir, predicates))
 
 
 def load_timetable(spark: SparkSession, data_dir: str) -> timetable.Timetable:
-    return timetable.read_timetable(spark, data_dir, "parquet")
+    tt = timetable.read_timetable(spark, data_dir, "parquet")
+    return timetable.Timetable(tt.stops, tt.routes, tt.trips, spread(tt.stop_times, ["line_no"]))
 
 
 def _window_triples(spark, data_dir, seconds, predicates, ns=NS):
-    return win.window_triples(capture_events(spark, data_dir), seconds, [ns + p for p in predicates])
+    iris = [ns + p for p in predicates]
+    return win.window_triples(capture_events(spark, data_dir, iris), seconds, iris)
 
 
 _DELAY = [vocab.HAS_DELAY]
@@ -102,8 +109,7 @@ def write_capture_window_split(spark: SparkSession, data_dir: str, out_dir: str,
     facts = capture_window_split(spark, data_dir, size).withColumn("window", F.lpad(F.col("window_no").cast("string"), 3, "0"))
     export.write_partitioned_lines(facts, f"{out_dir}/facts", "window", "fact", ["seq"])
     lines = capture_lines(spark, data_dir)
-    classified = capture.classify_lines(lines)
-    untimed = classified.filter(F.col("reason").isNotNull() | F.col("ts").isNull())
+    untimed = lines.filter(~F.col("line").rlike(capture.TIMED_LINE))
     untimed.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out_dir}/malformed")
 
 
@@ -267,7 +273,7 @@ def approx_delayed_stoptime_count(spark, data_dir, seconds: int = 3600, rsd: flo
 
 
 def sliding_max_delay(spark, data_dir, range_seconds: int = 5, step_seconds: int = 1):
-    ds = capture_events(spark, data_dir).filter(
+    ds = capture_events(spark, data_dir, [NS + vocab.HAS_DELAY]).filter(
         F.col("ts").isNotNull() & (F.col("p") == NS + vocab.HAS_DELAY) & (F.col("o_kind") == "integer"))
     return (win.sliding_windows(ds.select("ts", "o_num"), range_seconds, step_seconds)
             .groupBy("window_start").agg(F.max("o_num").alias("max_delay")))
@@ -356,7 +362,7 @@ def write_timetable_export(spark, data_dir, out_path: str, fmt: str = "turtle")
 # ---------------------------------------------------------------- realtime snapshots
 
 def _snapshots(spark, data_dir):
-    return snapshots.read_snapshots(spark, _path(data_dir, "rt_snapshots"))
+    return spread(snapshots.read_snapshots(spark, _path(data_dir, "rt_snapshots")), ["snapshot_id"])
 
 
 def snapshot_delay_events(spark, data_dir):

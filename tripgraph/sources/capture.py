@@ -34,57 +34,90 @@ def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
 def read_capture_text(spark: SparkSession, path: str) -> DataFrame:
     """Capture lines from text files; ``line_id`` follows file name, then position in file.
 
-    Positions come from a per-file running count over the file's own split offsets, so no
-    single task numbers the whole log.
+    Lines are ordered by file, split start and position within the split; the dense
+    numbering is distributed (see ``operators.ordering``).
     """
     from tripgraph.operators.ordering import dense_index
 
     raw = (
         spark.read.text(path)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("capture_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_order"))
     )
-    numbered = dense_index(raw, ["capture_file", "_order"], "line_id", start=1)
+    numbered = dense_index(raw, ["capture_file", "_block", "_order"], "line_id", start=1)
     return numbered.select("line_id", "capture_file", "line")
 
 
+# A valid line: three non-empty fields, optionally led by epoch seconds (at most 12 integer
+# digits, i.e. before year 33658, so microseconds fit a long). One regex decides validity,
+# so filtering never re-splits the line.
+VALID_LINE = r"^(?:[0-9]{1,12}(?:\.[0-9]+)? )?[^ ]+ [^ ]+ [^ ]+$"
+# A valid line that carries its time (four fields).
+TIMED_LINE = r"^[0-9]{1,12}(?:\.[0-9]+)? [^ ]+ [^ ]+ [^ ]+$"
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (the split line), ``ts`` and ``reason`` (NULL for a valid event line)."""
+    """Add ``reason``: NULL for a valid event line, else why the line is rejected."""
     fields = F.split(F.col("line"), " ", -1)
     n = F.size(fields)
-    first = F.get(fields, 0)
-    ts = F.when(n == 4, terms.epoch_text_to_timestamp(first))
-    has_empty = F.array_contains(fields, "")
     reason = (
-        F.when(~n.isin(3, 4), F.lit(REASON_FIELD_COUNT))
-        .when((n == 4) & ts.isNull(), F.lit(REASON_BAD_TIME))
-        .when(has_empty, F.lit(REASON_EMPTY_FIELD))
+        F.when(F.col("line").rlike(VALID_LINE), F.lit(None).cast("string"))
+        .when(~n.isin(3, 4), F.lit(REASON_FIELD_COUNT))
+        .when((n == 4) & ~F.get(fields, 0).rlike(r"^[0-9]{1,12}(\.[0-9]+)?$"), F.lit(REASON_BAD_TIME))
+        .otherwise(F.lit(REASON_EMPTY_FIELD))
     )
-    return lines.withColumn("_fields", fields).withColumn("ts", ts).withColumn("reason", reason)
-
-
-def events_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed events of the valid lines of ``classify_lines``."""
-    f = F.col("_fields")
-    n = F.size(f)
-    s = F.when(n == 4, F.get(f, 1)).otherwise(F.get(f, 0))
-    p = F.when(n == 4, F.get(f, 2)).otherwise(F.get(f, 1))
-    o = F.when(n == 4, F.get(f, 3)).otherwise(F.get(f, 2))
+    return lines.withColumn("reason", reason)
+
+
+def _typed(valid: DataFrame) -> DataFrame:
+    """Events of lines already known to be valid."""
+    # The split is produced by a generator: filters on the parsed fields then stay above it
+    # instead of being inlined below (which would split each line once per condition, inside
+    # the scan task), and the line is split exactly once.
+    split = valid.select("line_id", F.inline(F.array(F.struct(F.split(F.col("line"), " ", -1).alias("_f")))))
+    f = F.col("_f")
+    timed = F.size(f) == 4
+    first = F.get(f, 0)
+    int_part = F.substring_index(first, ".", 1).cast("long")
+    frac = F.when(F.instr(first, ".") > 0, F.substring_index(first, ".", -1)).otherwise(F.lit(""))
+    micros = int_part * F.lit(1_000_000) + F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")
     return (
-        classified.filter(F.col("reason").isNull())
-        .select(
+        split.select(
             F.col("line_id").alias("seq"),
-            F.col("ts"),
-            s.alias("s"), p.alias("p"), o.alias("o"),
+            F.when(timed, F.timestamp_micros(micros)).alias("ts"),
+            F.when(timed, F.get(f, 1)).otherwise(F.get(f, 0)).alias("s"),
+            F.when(timed, F.get(f, 2)).otherwise(F.get(f, 1)).alias("p"),
+            F.when(timed, F.get(f, 3)).otherwise(F.get(f, 2)).alias("o"),
         )
         .withColumn("o_kind", terms.object_kind("o"))
         .withColumn("o_num", terms.object_number("o"))
     )
 
 
+def events_from_classified(classified: DataFrame) -> DataFrame:
+    """Typed events of the valid lines of ``classify_lines``."""
+    return _typed(classified.filter(F.col("reason").isNull()))
+
+
 def parse_capture(lines: DataFrame) -> DataFrame:
     """Events (``seq, ts, s, p, o, o_kind, o_num``) of capture lines; untimed lines have NULL ``ts``."""
-    return events_from_classified(classify_lines(lines))
+    return _typed(lines.filter(F.col("line").rlike(VALID_LINE)))
+
+
+def keep_predicates(lines: DataFrame, predicates: list[str]) -> DataFrame:
+    """Lines that may carry one of ``predicates`` (full IRIs), tested on the raw text.
+
+    The predicate field always has a space on both sides, so a line whose predicate is
+    one of these contains `` <iri> ``. This keeps a superset of the matching lines; the
+    exact test runs after parsing. It lets the scan drop unneeded lines before anything
+    is shuffled or split.
+    """
+    cond = None
+    for iri in predicates:
+        c = F.col("line").contains(f" {iri} ")
+        cond = c if cond is None else cond | c
+    return lines if cond is None else lines.filter(cond)
 
 
 def capture_rejects(lines: DataFrame) -> DataFrame:
@@ -99,10 +132,7 @@ def capture_rejects(lines: DataFrame) -> DataFrame:
 def ingest_capture(lines: DataFrame, events_path: str, rejects_path: str, mode: str = "overwrite") -> None:
     """Parse lines once and store the events table and the rejects table as Parquet.
 
-    The classified lines are written once to the events table and once to the rejects
-    table from the same typed projection; each write is a narrow scan with no shuffle.
+    Each write is a narrow scan with no shuffle; the validity test is one regular expression.
     """
-    classified = classify_lines(lines)
-    events_from_classified(classified).write.mode(mode).parquet(events_path)
-    (classified.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
-     .write.mode(mode).parquet(rejects_path))
+    parse_capture(lines).write.mode(mode).parquet(events_path)
+    capture_rejects(lines).write.mode(mode).parquet(rejects_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgraph import vocab
+from tripgraph.operators.partitioning import spread
 from tripgraph.session import scratch_path
 from tripgraph.sources import messages, snapshots, timetable
 from tripgraph.streaming import ingest, runner
@@ -28,7 +29,7 @@ def _message_events_stream(spark: SparkSession, data_dir: str, max_files_per_tri
 
 
 def _message_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode_messages(messages.read_messages(spark, data_dir, MESSAGE_FILE))
+    return messages.decode_messages(spread(messages.read_messages(spark, data_dir, MESSAGE_FILE), ["partition", "offset"]))
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
