@@ -38,7 +38,7 @@ def parse_ntriples(lines: DataFrame, column: str = "value") -> DataFrame:
         ok.select("s", "p", o.alias("o"), kind.alias("o_kind"))
         .filter(F.col("o").isNotNull())
         .withColumn("o_num", F.when(F.col("o_kind") == "integer", F.col("o").try_cast("long")))
-        .dropDuplicates(["s", "p", "o"])
+        .distinct()
     )
 
 
