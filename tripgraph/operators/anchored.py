@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgraph.session import ensure_checkpoint_dir
+from tripgraph.session import materialize
 
 
 def _next_times(times: DataFrame, t0: int, width: int) -> DataFrame:
@@ -55,11 +55,10 @@ def _next_times(times: DataFrame, t0: int, width: int) -> DataFrame:
 def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
     """``t, window_id`` for each distinct time ``t`` (epoch microseconds) of ``ts_values``."""
     spark = ts_values.sparkSession
-    ensure_checkpoint_dir(spark)
     width = int(round(seconds * 1_000_000))
     if width <= 0:
         raise ValueError("seconds must be positive")
-    times = ts_values.select("t").distinct().checkpoint(eager=True)
+    times = materialize(ts_values.select("t").distinct())
     bounds = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "t long, window_id long")
@@ -67,19 +66,27 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
     max_windows = (t_hi - t0) // width + 1
     levels = max(1, math.ceil(math.log2(max_windows))) if max_windows > 1 else 1
 
-    jumps = [_next_times(times, t0, width).checkpoint(eager=True)]
+    # Jump tables are stored hash-partitioned on t: each doubling join then shuffles only
+    # the side keyed by the jump target.
+    parts = spark.sparkContext.defaultParallelism
+    jumps = [materialize(_next_times(times, t0, width).repartition(parts, "t"))]
     for _ in range(1, levels):
         j = jumps[-1]
         a = j.select("t", F.col("nxt").alias("mid"))
         b = j.select(F.col("t").alias("mid"), F.col("nxt").alias("nxt2"))
-        jumps.append(a.join(b, "mid", "left").select("t", F.col("nxt2").alias("nxt")).checkpoint(eager=True))
+        jumps.append(materialize(a.join(b, "mid", "left").select("t", F.col("nxt2").alias("nxt"))
+                                 .repartition(parts, "t")))
 
+    # The orbit holds at most one opener per bucket, so its size is bounded by max_windows;
+    # within that bound it is broadcast and the jump tables are probed without a shuffle.
+    small_orbit = max_windows <= 2_000_000
     orbit = spark.createDataFrame([(t0, 0)], "t long, window_id long")
     for k in range(len(jumps) - 1, -1, -1):
         step = 1 << k
-        moved = (orbit.join(jumps[k], "t", "inner").filter(F.col("nxt").isNotNull())
+        side = F.broadcast(orbit) if small_orbit else orbit
+        moved = (jumps[k].join(side, "t", "inner").filter(F.col("nxt").isNotNull())
                  .select(F.col("nxt").alias("t"), (F.col("window_id") + F.lit(step)).alias("window_id")))
-        orbit = orbit.unionByName(moved).dropDuplicates(["t"]).checkpoint(eager=True)
+        orbit = materialize(orbit.unionByName(moved))
 
     openers = orbit.select(
         F.floor((F.col("t") - F.lit(t0)) / F.lit(width)).cast("long").alias("b"),

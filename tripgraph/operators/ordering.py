@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgraph.session import ensure_checkpoint_dir
+from tripgraph.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
@@ -25,12 +25,10 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str, start:
 
     ``order`` must be a total order (end it with a unique column) for a deterministic result.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the prefix sum runs over a table of partition count size.
