@@ -472,6 +472,48 @@ SELECT p.query, p.engine_a, p.engine_b, count(*) AS n_runs,
 FROM pairs p LEFT JOIN per_run r USING (run, query, engine_a, engine_b)
 GROUP BY p.query, p.engine_a, p.engine_b"""
 
+# ---------------------------------------------------------------- triple messages (final results of the streams)
+
+# Valid messages are JSON arrays of exactly three JSON strings; the receive time is the event time.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"'
+_WS = r"[ \t\n\r]*"
+TRIPLE_MESSAGE_PATTERN = (_WS + r"\[" + _WS + _JSON_STRING + _WS + "," + _WS + _JSON_STRING + _WS + "," + _WS
+                          + _JSON_STRING + _WS + r"\]" + _WS)
+
+MESSAGE_EVENTS = f"""
+message_events AS (
+  SELECT "partition", "offset", CAST(received_at AS TIMESTAMP) AS ts,
+         json_extract_string(value, '$[0]') AS s, json_extract_string(value, '$[1]') AS p,
+         json_extract_string(value, '$[2]') AS o
+  FROM triple_messages WHERE regexp_full_match(value, '{TRIPLE_MESSAGE_PATTERN.replace("'", "''")}')
+),
+events AS (
+  SELECT "partition", "offset", ts, s, p, o,
+    CASE WHEN o LIKE 'http://%' OR o LIKE 'https://%' THEN 'iri'
+         WHEN regexp_full_match(o, '-?[0-9]{{1,18}}') THEN 'integer' ELSE 'string' END AS o_kind,
+    CASE WHEN regexp_full_match(o, '-?[0-9]{{1,18}}') THEN CAST(o AS BIGINT) END AS o_num
+  FROM message_events
+)"""
+
+
+def _over_messages(sql: str) -> str:
+    """The same query with message events (time = receive time) in place of capture events."""
+    return sql.replace(CAPTURE_EVENTS, MESSAGE_EVENTS, 1)
+
+
+MESSAGE_STREAM_INGEST = _with(MESSAGE_EVENTS) + 'SELECT "partition", "offset", ts, s, p, o, o_kind, o_num FROM events'
+
+SNAPSHOT_CAPTURE_STREAM = _with(SNAPSHOT_EVENTS) + "SELECT * FROM delay_events UNION ALL SELECT * FROM arrival_events"
+
+STREAM_DELAYS_WITH_STOP = _over_messages(DELAYS_WITH_STOP)
+STREAM_DELAYS_WITH_ARRIVAL = _over_messages(DELAYS_WITH_ARRIVAL)
+STREAM_DELAY_REPORT_COUNT = _over_messages(DELAY_REPORT_COUNT)
+STREAM_DELAYED_STOPTIME_COUNT = _over_messages(DELAYED_STOPTIME_COUNT)
+STREAM_DELAYS_IN_ORDER = _over_messages(DELAYS_IN_ORDER)
+STREAM_TRIPS_MAKING_UP_TIME = _over_messages(TRIPS_MAKING_UP_TIME)
+STREAM_LATE_ARRIVALS = _over_messages(LATE_ARRIVALS)
+STREAM_TRANSFER_OPPORTUNITIES = _over_messages(TRANSFER_OPPORTUNITIES)
+
 # Query name -> reference SQL, for the jobs whose full result the SQL states.
 BY_QUERY = {
     "capture_log_ingest": CAPTURE_LOG_INGEST,
@@ -524,4 +566,20 @@ BY_QUERY = {
     "result_normalise": RESULT_NORMALISE,
     "result_compare": RESULT_COMPARE,
     "cross_engine_agreement": CROSS_ENGINE_AGREEMENT,
+    "message_stream_ingest": MESSAGE_STREAM_INGEST,
+    "snapshot_capture_stream": SNAPSHOT_CAPTURE_STREAM,
+    "stream_delays_with_stop": STREAM_DELAYS_WITH_STOP,
+    "stream_delays_with_arrival": STREAM_DELAYS_WITH_ARRIVAL,
+    "stream_delay_report_count": STREAM_DELAY_REPORT_COUNT,
+    "stream_delayed_stoptime_count": STREAM_DELAYED_STOPTIME_COUNT,
+    "stream_delays_in_order": STREAM_DELAYS_IN_ORDER,
+    "stream_trips_making_up_time": STREAM_TRIPS_MAKING_UP_TIME,
+    "stream_late_arrivals": STREAM_LATE_ARRIVALS,
+    "stream_transfer_opportunities": STREAM_TRANSFER_OPPORTUNITIES,
 }
+
+# Queries whose jobs run as streams (bounded replays); the rest are batch jobs.
+STREAMING = {"message_stream_ingest", "snapshot_capture_stream", "stream_delays_with_stop",
+             "stream_delays_with_arrival", "stream_delay_report_count", "stream_delayed_stoptime_count",
+             "stream_delays_in_order", "stream_trips_making_up_time", "stream_late_arrivals",
+             "stream_transfer_opportunities"}
