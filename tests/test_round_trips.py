@@ -100,3 +100,24 @@ def test_dense_index_is_a_permutation_in_order(spark, values, parts):
     got = [(r.v, r.id, r.pos) for r in dense_index(df, ["v", "id"], "pos").collect()]
     assert sorted(p for _, _, p in got) == list(range(1, len(values) + 1))
     assert [p for _, _, p in sorted(got)] == list(range(1, len(values) + 1))
+
+
+def test_turtle_and_rdfxml_read_back_as_the_graph(spark, scratch):
+    from tripgraph.sources import ntriples
+    d = oracle.data_dir("odd")
+    graph = oracle.rows_of_spark(jobs.timetable_graph_build(spark, d))
+    export.write_lines(jobs.timetable_turtle_export(spark, d), f"{scratch}/ttl")
+    assert oracle.rows_of_spark(ntriples.read_turtle(spark, f"{scratch}/ttl")) == graph
+    export.write_documents(jobs.timetable_rdfxml_export(spark, d, subjects_per_doc=500), f"{scratch}/xml")
+    assert oracle.rows_of_spark(ntriples.read_rdfxml(spark, f"{scratch}/xml")) == graph
+
+
+def test_published_messages_decode_to_the_events(spark, scratch):
+    from tripgraph.sources import messages
+    d = oracle.data_dir("sf0.001")
+    events = jobs.capture_events(spark, d).filter(F.col("ts").isNotNull())
+    export.publish_batch(events, "text", f"{scratch}/msgs")
+    back = spark.read.text(f"{scratch}/msgs").withColumn("partition", F.lit(0)).withColumn(
+        "offset", F.monotonically_increasing_id()).withColumn("received_at", F.current_timestamp())
+    decoded = messages.decode_messages(back).select("s", "p", "o")
+    assert oracle.rows_of_spark(decoded) == oracle.rows_of_spark(events.select("s", "p", "o"))

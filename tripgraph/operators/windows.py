@@ -25,12 +25,12 @@ def add_window_start(events: DataFrame, seconds: int, ts_col: str = "ts") -> Dat
 
 
 def window_triples(events: DataFrame, seconds: int, predicates: Sequence[str] | None = None,
-                   integer_only: bool = True) -> DataFrame:
+                   integer_only: bool = True, distinct: bool = True) -> DataFrame:
     """Distinct ``(window_start, s, p, o)`` of timed events, with ``o_kind`` and ``o_num``.
 
     ``predicates`` (full IRIs) and ``integer_only`` filter before the de-duplication
     shuffle, so only the rows a query needs are exchanged; the partial aggregate removes
-    repeats map-side.
+    repeats map-side. ``distinct=False`` keeps repeated reports (a window as a bag).
     """
     df = events.filter(F.col("ts").isNotNull())
     if predicates is not None:
@@ -38,9 +38,10 @@ def window_triples(events: DataFrame, seconds: int, predicates: Sequence[str] |
     if integer_only:
         df = df.filter(F.col("o_kind") == "integer")
     df = add_window_start(df, seconds)
-    # o_kind and o_num are functions of o, so grouping on them too keeps one row per
-    # (window, s, p, o) while the aggregate stays a hash aggregate with no buffers.
-    return df.select("window_start", "s", "p", "o", "o_kind", "o_num").distinct()
+    out = df.select("window_start", "s", "p", "o", "o_kind", "o_num")
+    # o_kind and o_num are functions of o, so a distinct over all six columns keeps one row
+    # per (window, s, p, o) while the aggregate stays a hash aggregate with no buffers.
+    return out.distinct() if distinct else out
 
 
 def sliding_windows(events: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:

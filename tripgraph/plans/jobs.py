@@ -51,9 +51,9 @@ def load_timetable(spark: SparkSession, data_dir: str) -> timetable.Timetable:
     return timetable.Timetable(tt.stops, tt.routes, tt.trips, spread(tt.stop_times, ["line_no"]))
 
 
-def _window_triples(spark, data_dir, seconds, predicates, ns=NS):
+def _window_triples(spark, data_dir, seconds, predicates, ns=NS, distinct=True):
     iris = [ns + p for p in predicates]
-    return win.window_triples(capture_events(spark, data_dir, iris), seconds, iris)
+    return win.window_triples(capture_events(spark, data_dir, iris), seconds, iris, distinct=distinct)
 
 
 _DELAY = [vocab.HAS_DELAY]
@@ -183,12 +183,14 @@ def delays_with_arrival(spark, data_dir, seconds: int = 1):
     return suite.delays_with_arrival(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
-def delay_minutes(spark, data_dir, seconds: int = 1):
-    return suite.delay_minutes(_window_triples(spark, data_dir, seconds, _DELAY))
+def delay_minutes(spark, data_dir, seconds: int = 1, integer: bool = True):
+    """Delays in minutes, truncated toward zero; ``integer=False`` gives the exact quotient."""
+    return suite.delay_minutes(_window_triples(spark, data_dir, seconds, _DELAY), integer=integer)
 
 
-def delay_report_count(spark, data_dir, seconds: int = 1):
-    return suite.delay_report_count(_window_triples(spark, data_dir, seconds, _DELAY))
+def delay_report_count(spark, data_dir, seconds: int = 1, distinct: bool = True):
+    """Delay reports per window; ``distinct=False`` counts repeated reports of one triple too."""
+    return suite.delay_report_count(_window_triples(spark, data_dir, seconds, _DELAY, distinct=distinct))
 
 
 def delayed_stoptime_count(spark, data_dir, seconds: int = 1):

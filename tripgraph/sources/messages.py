@@ -46,6 +46,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options:
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def stamp_arrival(msgs: DataFrame, source_time: str | None = "received_at") -> DataFrame:
+    """Give untimed messages their ingestion time: the source's timestamp column when it has
+    one, else the time the micro-batch (or batch query) runs."""
+    if source_time and source_time in msgs.columns:
+        return msgs
+    return msgs.withColumn("received_at", F.current_timestamp())
+
+
 def message_reason(value: str = "value"):
     """NULL for a valid triple message, else why it is rejected."""
     arr = F.from_json(F.col(value), "array<string>")

@@ -45,3 +45,72 @@ def parse_ntriples(lines: DataFrame, column: str = "value") -> DataFrame:
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     """Load a static graph from N-Triples text files."""
     return parse_ntriples(spark.read.text(path))
+
+
+# ---------------------------------------------------------------- Turtle and RDF/XML as written by sinks.export
+
+_OBJECT = r'(?:<[^>]*>|"(?:[^"\\]|\\.)*"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?)'
+_PAIR = r"<[^>]*> " + _OBJECT
+
+
+def parse_turtle_statements(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Triples of Turtle statements ``<S> <P1> O1 ; <P2> O2 .`` with full IRIs (one subject per line)."""
+    line = F.col(column)
+    subject = F.regexp_extract(line, r"^\s*<([^>]*)>", 1)
+    rest = F.regexp_replace(line, r"^\s*<[^>]*>\s*", "")
+    pairs = lines.filter(line.rlike(r"^\s*<[^>]*>\s")).select(
+        subject.alias("s"), F.explode(F.regexp_extract_all(rest, F.lit(_PAIR), 0)).alias("pair"))
+    nt = pairs.select(F.concat(F.lit("<"), F.col("s"), F.lit("> "), F.col("pair"), F.lit(" .")).alias("value"))
+    return parse_ntriples(nt)
+
+
+def read_turtle(spark: SparkSession, path: str) -> DataFrame:
+    return parse_turtle_statements(spark.read.text(path))
+
+
+def _xml_unescape(c):
+    out = F.replace(c, F.lit("&lt;"), F.lit("<"))
+    out = F.replace(out, F.lit("&gt;"), F.lit(">"))
+    out = F.replace(out, F.lit("&quot;"), F.lit('"'))
+    out = F.replace(out, F.lit("&#13;"), F.lit("\r"))
+    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+
+
+_DESCRIPTION = r'(?s)<rdf:Description rdf:about="([^"]*)">(.*?)</rdf:Description>'
+_PROPERTY = (r'(?s)<(\w+):(\w+)(?: rdf:resource="([^"]*)"/>| rdf:datatype="([^"]*)">(.*?)</\1:\2>|>(.*?)</\1:\2>)')
+
+
+def parse_rdfxml_documents(docs: DataFrame, column: str = "value") -> DataFrame:
+    """Triples of flat RDF/XML documents (one ``rdf:Description`` per subject, one prefix for predicates).
+
+    Each document is one row (``wholetext``), bounded in size by the writer's bucketing.
+    """
+    doc = F.col(column)
+    prefixed = docs.select(
+        F.regexp_extract(doc, r'xmlns:(?!rdf=)(\w+)="([^"]*)"', 2).alias("ns_iri"),
+        F.explode(F.regexp_extract_all(doc, F.lit(_DESCRIPTION), 0)).alias("d"))
+    props = prefixed.select(
+        "ns_iri",
+        _xml_unescape(F.regexp_extract("d", _DESCRIPTION, 1)).alias("s"),
+        F.explode(F.regexp_extract_all(F.regexp_extract("d", _DESCRIPTION, 2), F.lit(_PROPERTY), 0)).alias("prop"))
+    name = F.regexp_extract("prop", _PROPERTY, 2)
+    resource = F.regexp_extract("prop", _PROPERTY, 3)
+    datatype = F.regexp_extract("prop", _PROPERTY, 4)
+    typed_text = F.regexp_extract("prop", _PROPERTY, 5)
+    plain_text = F.regexp_extract("prop", _PROPERTY, 6)
+    is_iri = F.col("prop").contains("rdf:resource=")
+    is_typed = F.col("prop").contains("rdf:datatype=")
+    o = (F.when(is_iri, _xml_unescape(resource)).when(is_typed, _xml_unescape(typed_text))
+         .otherwise(_xml_unescape(plain_text)))
+    kind = (F.when(is_iri, F.lit("iri")).when(is_typed & (datatype == vocab.XSD_INTEGER), F.lit("integer"))
+            .otherwise(F.lit("string")))
+    return (
+        props.select("s", F.concat("ns_iri", name).alias("p"), o.alias("o"), kind.alias("o_kind"))
+        .withColumn("o_num", F.when(F.col("o_kind") == "integer", F.col("o").try_cast("long")))
+        .distinct()
+    )
+
+
+def read_rdfxml(spark: SparkSession, path: str) -> DataFrame:
+    """Load RDF/XML documents written by ``sinks.export.write_documents`` (one file per document)."""
+    return parse_rdfxml_documents(spark.read.text(path, wholetext=True))
