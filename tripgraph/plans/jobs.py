@@ -403,6 +403,11 @@ def result_normalise(spark, data_dir):
     return results.normalise(_outputs(spark, data_dir))
 
 
+def write_result_normalise(spark, data_dir, out_path: str) -> None:
+    """Store the normalised results table (Parquet, partitioned by engine)."""
+    result_normalise(spark, data_dir).write.mode("overwrite").partitionBy("engine").parquet(out_path)
+
+
 def result_compare(spark, data_dir):
     out = _outputs(spark, data_dir)
     return compare_results(results.normalise(out), results.answered(out))

@@ -104,8 +104,9 @@ def closed_window_triples(events: DataFrame, seconds: int, predicates: tuple[str
     relevant = events.filter(F.col("p").isin([ns + p for p in predicates]) & (F.col("o_kind") == "integer"))
     return (
         relevant.withWatermark("ts", watermark)
-        .groupBy(F.window("ts", f"{seconds} seconds").alias("window"), "s", "p", "o")
-        .agg(F.first("o_kind").alias("o_kind"), F.first("o_num").alias("o_num"))
+        # o_kind and o_num follow from o; keeping them as keys leaves only a count in state.
+        .groupBy(F.window("ts", f"{seconds} seconds").alias("window"), "s", "p", "o", "o_kind", "o_num")
+        .agg(F.count(F.lit(1)).alias("_reports"))
         .select(F.col("window.start").alias("window_start"), "s", "p", "o", "o_kind", "o_num")
     )
 
@@ -177,6 +178,10 @@ def finish_bounded(spark: SparkSession, name: str, batch_events: DataFrame, out_
     """Final result of a bounded replay: closed windows from the stream, open ones computed in batch."""
     q = get_query(name)
     last = closed_through(spark, out_dir)
+    if last is not None:
+        # Windows after the last closed one start later than it, so their events do too;
+        # the time filter reaches the scan and skips the closed part of the input.
+        batch_events = batch_events.filter(F.col("ts") > F.lit(last))
     wt = window_triples(batch_events, q.seconds, [ns + p for p in q.predicates])
     if last is not None:
         wt = wt.filter(F.col("window_start") > F.lit(last))
