@@ -144,3 +144,13 @@ def test_snapshot_scan_reads_only_needed_nested_fields(spark):
     plan = _plan(snapshots.delay_events(snapshots.read_snapshots(
         spark, os.path.join(oracle.data_dir("sf0.001"), "rt_snapshots.parquet"))))
     assert "position" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_timetable_rejects_are_the_unkeyable_rows(spark):
+    d = oracle.data_dir("odd")
+    rejects = jobs.timetable_rejects(spark, d)
+    st = jobs.load_timetable(spark, d).stop_times
+    valid = jobs.timetable_load_validate(spark, d).count()
+    assert rejects.filter(F.col("table") == "stop_times").count() + valid == st.count()
+    assert set(r.reason for r in rejects.select("reason").distinct().collect()) <= {
+        "missing_trip_id", "bad_stop_sequence", "missing_key"}

@@ -188,6 +188,11 @@ def delay_minutes(spark, data_dir, seconds: int = 1, integer: bool = True):
     return suite.delay_minutes(_window_triples(spark, data_dir, seconds, _DELAY), integer=integer)
 
 
+def delay_report_bag_count(spark, data_dir, seconds: int = 1):
+    """Delay reports per window counting repeats: a window as a bag of reports, not a set."""
+    return delay_report_count(spark, data_dir, seconds, distinct=False)
+
+
 def delay_report_count(spark, data_dir, seconds: int = 1, distinct: bool = True):
     """Delay reports per window; ``distinct=False`` counts repeated reports of one triple too."""
     return suite.delay_report_count(_window_triples(spark, data_dir, seconds, _DELAY, distinct=distinct))

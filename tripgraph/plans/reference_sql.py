@@ -472,6 +472,19 @@ SELECT p.query, p.engine_a, p.engine_b, count(*) AS n_runs,
 FROM pairs p LEFT JOIN per_run r USING (run, query, engine_a, engine_b)
 GROUP BY p.query, p.engine_a, p.engine_b"""
 
+DELAY_REPORT_BAG_COUNT = _with(CAPTURE_EVENTS) + f"""
+SELECT make_timestamp((epoch_us(ts) // 1000000) * 1000000) AS window_start, count(*) AS n
+FROM events WHERE ts IS NOT NULL AND p = '{NS}hasDelay' AND o_kind = 'integer' GROUP BY 1"""
+
+TIMETABLE_REJECTS = _with(STOP_TIME_INDEX) + """
+SELECT 'stop_times' AS "table", line_no,
+       CASE WHEN trip_id IS NULL THEN 'missing_trip_id' ELSE 'bad_stop_sequence' END AS reason
+FROM st_typed WHERE trip_id IS NULL OR seq IS NULL
+UNION ALL SELECT 'stops', NULL, 'missing_key' FROM stops WHERE stop_id IS NULL
+UNION ALL SELECT 'routes', NULL, 'missing_key' FROM routes WHERE route_id IS NULL
+UNION ALL SELECT 'trips', NULL, 'missing_key' FROM trips WHERE trip_id IS NULL OR route_id IS NULL"""
+
+
 # ---------------------------------------------------------------- triple messages (final results of the streams)
 
 # Valid messages are JSON arrays of exactly three JSON strings; the receive time is the event time.
@@ -513,6 +526,9 @@ STREAM_DELAYS_IN_ORDER = _over_messages(DELAYS_IN_ORDER)
 STREAM_TRIPS_MAKING_UP_TIME = _over_messages(TRIPS_MAKING_UP_TIME)
 STREAM_LATE_ARRIVALS = _over_messages(LATE_ARRIVALS)
 STREAM_TRANSFER_OPPORTUNITIES = _over_messages(TRANSFER_OPPORTUNITIES)
+STREAM_DELAY_RANK_SLOTS = _over_messages(DELAY_RANK_SLOTS)
+STREAM_DELAYS_WITHOUT_ARRIVAL = _over_messages(DELAYS_WITHOUT_ARRIVAL)
+STREAM_MAX_DELAY = _over_messages(MAX_DELAY)
 
 # Query name -> reference SQL, for the jobs whose full result the SQL states.
 BY_QUERY = {
@@ -576,10 +592,15 @@ BY_QUERY = {
     "stream_trips_making_up_time": STREAM_TRIPS_MAKING_UP_TIME,
     "stream_late_arrivals": STREAM_LATE_ARRIVALS,
     "stream_transfer_opportunities": STREAM_TRANSFER_OPPORTUNITIES,
+    "stream_delay_rank_slots": STREAM_DELAY_RANK_SLOTS,
+    "stream_delays_without_arrival": STREAM_DELAYS_WITHOUT_ARRIVAL,
+    "stream_max_delay": STREAM_MAX_DELAY,
+    "delay_report_bag_count": DELAY_REPORT_BAG_COUNT,
 }
 
 # Queries whose jobs run as streams (bounded replays); the rest are batch jobs.
 STREAMING = {"message_stream_ingest", "snapshot_capture_stream", "stream_delays_with_stop",
              "stream_delays_with_arrival", "stream_delay_report_count", "stream_delayed_stoptime_count",
              "stream_delays_in_order", "stream_trips_making_up_time", "stream_late_arrivals",
-             "stream_transfer_opportunities"}
+             "stream_transfer_opportunities", "stream_delay_rank_slots", "stream_delays_without_arrival",
+             "stream_max_delay"}

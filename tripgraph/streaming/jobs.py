@@ -101,6 +101,18 @@ def stream_transfer_opportunities(spark, data_dir):
     return run_bounded(spark, data_dir, "transfer_opportunities")
 
 
+def stream_delay_rank_slots(spark, data_dir):
+    return run_bounded(spark, data_dir, "delay_rank_slots")
+
+
+def stream_delays_without_arrival(spark, data_dir):
+    return run_bounded(spark, data_dir, "delays_without_arrival")
+
+
+def stream_max_delay(spark, data_dir):
+    return run_bounded(spark, data_dir, "max_delay")
+
+
 def continuous_query_runner(spark: SparkSession, data_dir: str, query: str = "delays_with_stop",
                             watermark: str = "10 minutes") -> DataFrame:
     """Run the query chosen by name over the triple stream (with the stop lookup when it needs one)."""
