@@ -86,9 +86,12 @@ def parse_rdfxml_documents(docs: DataFrame, column: str = "value") -> DataFrame:
     Each document is one row (``wholetext``), bounded in size by the writer's bucketing.
     """
     doc = F.col(column)
-    prefixed = docs.select(
+    # Take everything needed from the document before exploding it, so the generated rows
+    # do not each carry a copy of the whole document.
+    split = docs.select(
         F.regexp_extract(doc, r'xmlns:(?!rdf=)(\w+)="([^"]*)"', 2).alias("ns_iri"),
-        F.explode(F.regexp_extract_all(doc, F.lit(_DESCRIPTION), 0)).alias("d"))
+        F.regexp_extract_all(doc, F.lit(_DESCRIPTION), 0).alias("ds"))
+    prefixed = split.select("ns_iri", F.explode("ds").alias("d"))
     props = prefixed.select(
         "ns_iri",
         _xml_unescape(F.regexp_extract("d", _DESCRIPTION, 1)).alias("s"),
