@@ -44,11 +44,13 @@ def large_delays(wt: DataFrame, ns: str = NS, threshold: int = 30, inclusive: bo
 
 
 def delays_and_arrivals(wt: DataFrame, ns: str = NS) -> DataFrame:
-    """Bag union of delays and arrivals as ``(stoptime, value)``."""
-    def pick(df: DataFrame) -> DataFrame:
-        return df.select("window_start", F.col("s").alias("stoptime"), F.col("o_num").alias("value"))
+    """Bag union of delays and arrivals as ``(stoptime, value)``.
 
-    return pick(delays(wt, ns)).unionByName(pick(arrivals(wt, ns)))
+    A window triple is either a delay or an arrival, so the union is one filter over the
+    window triples: one pass, no second branch over the same input.
+    """
+    both = wt.filter(F.col("p").isin(ns + vocab.HAS_DELAY, ns + vocab.HAS_ARRIVED) & (F.col("o_kind") == "integer"))
+    return both.select("window_start", F.col("s").alias("stoptime"), F.col("o_num").alias("value"))
 
 
 def delays_and_arrivals_distinct(wt: DataFrame, ns: str = NS) -> DataFrame:
