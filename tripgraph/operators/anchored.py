@@ -7,9 +7,10 @@ Computed in parallel by pointer doubling over the distinct event times:
    ``seconds`` counted from the first time, it lies in the next bucket (found with a
    running minimum inside that bucket) or is the first time of a later non-empty bucket.
 2. Jump tables ``J_k(t) = next^(2^k)(t)`` are built by self-joins, one level per
-   doubling, each checkpointed so lineage stays flat.
-3. The windows' opening times are the orbit of the first time under ``next``; the orbit
-   is expanded from the largest jump down, which also yields each opener's window id.
+   doubling, each written out so lineage stays flat.
+3. The windows' opening times are the orbit of the first time under ``next``. Level k
+   knows the first ``2^k`` openers with their ids; applying ``J_k`` to them gives the next
+   ``2^k``. Orbit and next jump table are written together, one job per level.
 4. A window holds at most one opener per bucket, so every event finds its window by
    an equi-join with the openers of its own bucket and the one before.
 
@@ -66,27 +67,32 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
     max_windows = (t_hi - t0) // width + 1
     levels = max(1, math.ceil(math.log2(max_windows))) if max_windows > 1 else 1
 
-    # Jump tables are stored hash-partitioned on t: each doubling join then shuffles only
-    # the side keyed by the jump target.
-    parts = spark.sparkContext.defaultParallelism
-    jumps = [materialize(_next_times(times, t0, width).repartition(parts, "t"))]
-    for _ in range(1, levels):
-        j = jumps[-1]
-        a = j.select("t", F.col("nxt").alias("mid"))
-        b = j.select(F.col("t").alias("mid"), F.col("nxt").alias("nxt2"))
-        jumps.append(materialize(a.join(b, "mid", "left").select("t", F.col("nxt2").alias("nxt"))
-                                 .repartition(parts, "t")))
-
+    # Level k holds the orbit's first 2**k openers (with their ids) and the jump table J_k.
+    # The next level's orbit adds J_k of every opener so far (ids + 2**k), and
+    # J_{k+1} = J_k o J_k; both are written in one job, tagged by kind.
     # The orbit holds at most one opener per bucket, so its size is bounded by max_windows;
-    # within that bound it is broadcast and the jump tables are probed without a shuffle.
+    # within that bound it is broadcast and the jump table is probed without a shuffle.
     small_orbit = max_windows <= 2_000_000
+    jump = materialize(_next_times(times, t0, width), "jump")
     orbit = spark.createDataFrame([(t0, 0)], "t long, window_id long")
-    for k in range(len(jumps) - 1, -1, -1):
-        step = 1 << k
+    for k in range(levels):
         side = F.broadcast(orbit) if small_orbit else orbit
-        moved = (jumps[k].join(side, "t", "inner").filter(F.col("nxt").isNotNull())
-                 .select(F.col("nxt").alias("t"), (F.col("window_id") + F.lit(step)).alias("window_id")))
-        orbit = materialize(orbit.unionByName(moved))
+        moved = (jump.join(side, "t", "inner").filter(F.col("nxt").isNotNull())
+                 .select(F.col("nxt").alias("t"), (F.col("window_id") + F.lit(1 << k)).alias("window_id")))
+        grown = orbit.unionByName(moved)
+        if k == levels - 1:
+            orbit = materialize(grown, "orbit")
+            break
+        a = jump.select("t", F.col("nxt").alias("mid"))
+        b = jump.select(F.col("t").alias("mid"), F.col("nxt").alias("nxt2"))
+        doubled = a.join(b, "mid", "left").select("t", F.col("nxt2").alias("nxt"))
+        stage = materialize(
+            grown.select(F.lit("orbit").alias("kind"), "t", "window_id", F.lit(None).cast("long").alias("nxt"))
+            .unionByName(doubled.select(F.lit("jump").alias("kind"), "t", F.lit(None).cast("long").alias("window_id"),
+                                        "nxt")),
+            "level", partition_by="kind")
+        orbit = stage.filter(F.col("kind") == "orbit").select("t", "window_id")
+        jump = stage.filter(F.col("kind") == "jump").select("t", "nxt")
 
     openers = orbit.select(
         F.floor((F.col("t") - F.lit(t0)) / F.lit(width)).cast("long").alias("b"),

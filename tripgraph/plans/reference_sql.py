@@ -353,13 +353,13 @@ upd AS (
 ),
 delay_events AS (
   SELECT snapshot_id,
-         CAST(coalesce(to_timestamp(header."timestamp"), fetched_at) AS TIMESTAMPTZ) AS ts,
+         make_timestamp(coalesce(header."timestamp" * 1000000, epoch_us(fetched_at))) AS ts,
          '{NS}stoptime/' || trip_id || '_' || CAST(u.stop_sequence AS VARCHAR) AS s,
          '{NS}hasDelay' AS p, CAST(u.arrival.delay AS VARCHAR) AS o, CAST(u.arrival.delay AS BIGINT) AS o_num
   FROM upd WHERE u.stop_sequence IS NOT NULL AND u.arrival.delay IS NOT NULL
 ),
 arrival_events AS (
-  SELECT snapshot_id, to_timestamp(e.vehicle."timestamp") AS ts,
+  SELECT snapshot_id, make_timestamp(e.vehicle."timestamp" * 1000000) AS ts,
          '{NS}stoptime/' || e.vehicle.trip.trip_id || '_' || CAST(e.vehicle.current_stop_sequence AS VARCHAR) AS s,
          '{NS}hasArrived' AS p, CAST(e.vehicle."timestamp" AS VARCHAR) AS o, e.vehicle."timestamp" AS o_num
   FROM ents
@@ -495,7 +495,7 @@ TRIPLE_MESSAGE_PATTERN = (_WS + r"\[" + _WS + _JSON_STRING + _WS + "," + _WS + _
 
 MESSAGE_EVENTS = f"""
 message_events AS (
-  SELECT "partition", "offset", CAST(received_at AS TIMESTAMP) AS ts,
+  SELECT "partition", "offset", make_timestamp(epoch_us(received_at)) AS ts,
          json_extract_string(value, '$[0]') AS s, json_extract_string(value, '$[1]') AS p,
          json_extract_string(value, '$[2]') AS o
   FROM triple_messages WHERE regexp_full_match(value, '{TRIPLE_MESSAGE_PATTERN.replace("'", "''")}')
