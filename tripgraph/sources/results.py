@@ -43,15 +43,26 @@ def with_path_parts(outputs: DataFrame) -> DataFrame:
 
 
 def _answer_set_rows(asp: DataFrame) -> DataFrame:
-    """Answer-set output: the line after each ``ANSWER`` (comment lines skipped) holds the facts."""
-    body = asp.filter(F.col("line").isNotNull() & ~F.col("line").startswith("%"))
-    w = Window.partitionBy("path").orderBy("line_no")
-    is_answer = (F.col("line") == "ANSWER").cast("long")
-    marked = body.select(
-        "run", "engine", "query", "line",
-        F.lead("line").over(w).alias("facts"),
-        (F.sum(is_answer).over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1).alias("window_id"),
-    ).filter(F.col("line") == "ANSWER")
+    """Answer-set output: the line after each ``ANSWER`` (comment lines skipped) holds the facts.
+
+    Non-comment lines are numbered densely in file order across all files (a distributed
+    sort, see ``operators.ordering``), so "the next line" is an equi-join on number + 1
+    and no single task walks a whole file. An answer's window id is its rank among the
+    file's ``ANSWER`` lines: the same numbering over those lines, less the file's first.
+    """
+    from tripgraph.operators.ordering import dense_index
+
+    body = asp.filter(F.col("line").isNotNull() & ~F.col("line").startswith("%")).select(
+        "path", "line_no", "run", "engine", "query", "line")
+    numbered = dense_index(body, ["path", "line_no"], "k")
+    answers = numbered.filter(F.col("line") == "ANSWER")
+    ranked = dense_index(answers.select("path", "line_no", "run", "engine", "query", "k"), ["path", "line_no"], "a")
+    first = ranked.groupBy("path").agg(F.min("a").alias("a0"))
+    following = numbered.select("path", F.col("k").alias("next_k"), F.col("line").alias("facts"))
+    marked = (ranked.join(first, "path")
+              .withColumn("window_id", F.col("a") - F.col("a0"))
+              .withColumn("next_k", F.col("k") + 1)
+              .join(following, ["path", "next_k"], "left"))
     facts = marked.select("run", "engine", "query", "window_id",
                           F.explode(F.split(F.coalesce("facts", F.lit("")), " ", -1)).alias("fact"))
     return facts.filter(F.col("fact").rlike(FACT_PATTERN)).select(
