@@ -121,3 +121,15 @@ def test_published_messages_decode_to_the_events(spark, scratch):
         "offset", F.monotonically_increasing_id()).withColumn("received_at", F.current_timestamp())
     decoded = messages.decode_messages(back).select("s", "p", "o")
     assert oracle.rows_of_spark(decoded) == oracle.rows_of_spark(events.select("s", "p", "o"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=60), min_size=0, max_size=30),
+       st.lists(st.integers(min_value=-5, max_value=70), min_size=1, max_size=30), st.integers(1, 6))
+def test_successor_matches_brute_force(spark, points, probes, parts):
+    from tripgraph.operators.ordering import successor
+    pts = spark.createDataFrame([(p,) for p in points], "key long").repartition(parts)
+    prb = spark.createDataFrame([(q, i) for i, q in enumerate(probes)], "key long, id long").repartition(parts)
+    got = {r.id: r.succ for r in successor(pts, prb).collect()}
+    want = {i: min((p for p in points if p >= q), default=None) for i, q in enumerate(probes)}
+    assert got == want

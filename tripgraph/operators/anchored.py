@@ -3,9 +3,8 @@ opens the next window. Boundaries depend on each other, so there is no fixed gri
 
 Computed in parallel by pointer doubling over the distinct event times:
 
-1. ``next(t)`` is the first time at or after ``t + seconds``. With buckets of width
-   ``seconds`` counted from the first time, it lies in the next bucket (found with a
-   running minimum inside that bucket) or is the first time of a later non-empty bucket.
+1. ``next(t)`` is the first time at or after ``t + seconds``: a successor join
+   (``operators.ordering.successor``) over range partitions balanced by Spark's sampler.
 2. Jump tables ``J_k(t) = next^(2^k)(t)`` are built by self-joins, one level per
    doubling, each written out so lineage stays flat.
 3. The windows' opening times are the orbit of the first time under ``next``. Level k
@@ -15,42 +14,24 @@ Computed in parallel by pointer doubling over the distinct event times:
    an equi-join with the openers of its own bucket and the one before.
 
 Work is ``O(m log w)`` for ``m`` distinct times and ``w`` windows, spread over all
-executors; no task ever holds more than two buckets of times.
+executors; no step groups the times by a time range, so a busy minute is split like any other.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgraph.operators.ordering import successor
 from tripgraph.session import materialize
 
 
-def _next_times(times: DataFrame, t0: int, width: int) -> DataFrame:
+def _next_times(times: DataFrame, width: int) -> DataFrame:
     """``t, nxt``: for each distinct time, the first time at or after ``t + width`` (NULL at the end)."""
-    bucketed = times.withColumn("b", F.floor((F.col("t") - F.lit(t0)) / F.lit(width)).cast("long"))
-    # Probes of bucket b look for the first point >= t + width among the points of bucket b + 1.
-    points = bucketed.select(F.col("b"), F.col("t").alias("key"), F.lit(0).alias("probe"), F.lit(None).cast("long").alias("src"))
-    probes = bucketed.select((F.col("b") + 1).alias("b"), (F.col("t") + F.lit(width)).alias("key"),
-                             F.lit(1).alias("probe"), F.col("t").alias("src"))
-    # Descending keys, points before probes on ties: the running minimum over the preceding
-    # rows is the smallest point at or above the probe's key.
-    w = (Window.partitionBy("b").orderBy(F.col("key").desc(), F.col("probe").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (points.unionByName(probes)
-             .withColumn("cand", F.min(F.when(F.col("probe") == 0, F.col("key"))).over(w))
-             .filter(F.col("probe") == 1)
-             .select(F.col("src").alias("t"), (F.col("b") - 1).alias("b"), "cand"))
-    # Fallback: the first time of the first non-empty bucket after b + 1 (one row per bucket).
-    # The bucket table has one row per non-empty bucket (time span / width rows, however many
-    # events there are); a descending range frame gives the minimum over buckets >= b + 2.
-    firsts = bucketed.groupBy("b").agg(F.min("t").alias("first_t"))
-    later = Window.orderBy(F.col("b").desc()).rangeBetween(Window.unboundedPreceding, -2)
-    after = firsts.select("b", F.min("first_t").over(later).alias("after"))
-    return (found.join(after, "b", "left")
-            .select("t", F.coalesce("cand", "after").alias("nxt")))
+    probes = times.select((F.col("t") + F.lit(width)).alias("key"), "t")
+    return successor(times.select(F.col("t").alias("key")), probes, "key", "nxt").select("t", "nxt")
 
 
 def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
@@ -73,7 +54,7 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
     # The orbit holds at most one opener per bucket, so its size is bounded by max_windows;
     # within that bound it is broadcast and the jump table is probed without a shuffle.
     small_orbit = max_windows <= 2_000_000
-    jump = materialize(_next_times(times, t0, width), "jump")
+    jump = materialize(_next_times(times, width), "jump")
     orbit = spark.createDataFrame([(t0, 0)], "t long, window_id long")
     for k in range(levels):
         side = F.broadcast(orbit) if small_orbit else orbit
@@ -99,6 +80,8 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
         F.col("t").alias("open_t"), "window_id")
     here = openers.select("b", F.col("open_t").alias("open_here"), F.col("window_id").alias("id_here"))
     prev = openers.select((F.col("b") + 1).alias("b"), F.col("window_id").alias("id_prev"))
+    if small_orbit:
+        here, prev = F.broadcast(here), F.broadcast(prev)
     return (
         times.withColumn("b", F.floor((F.col("t") - F.lit(t0)) / F.lit(width)).cast("long"))
         .join(here, "b", "left").join(prev, "b", "left")

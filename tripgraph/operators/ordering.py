@@ -40,3 +40,36 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str, start:
         .withColumn(name, F.col("_off") + row_in_part + F.lit(start))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def successor(points: DataFrame, probes: DataFrame, key: str = "key", out: str = "succ") -> DataFrame:
+    """For each probe row, the smallest point ``key`` at or above the probe's ``key`` (NULL if none).
+
+    ``points`` has a long column ``key``; ``probes`` has ``key`` plus any other columns,
+    which are kept. Points and probes are range-partitioned together by key (Spark's
+    sampler balances the ranges, so no time span or key value lands whole in one task),
+    a running minimum inside each range answers most probes, and a prefix minimum over the
+    one-row-per-range summary answers those whose successor lies in a later range.
+    """
+    extra = [c for c in probes.columns if c != key]
+    pts = points.select(F.col(key).alias("_k"), F.lit(0).alias("_probe"),
+                        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in extra])
+    prb = probes.select(F.col(key).alias("_k"), F.lit(1).alias("_probe"), *extra)
+    # Descending keys, points before probes on ties: the points preceding a probe in this
+    # order are exactly those at or above it.
+    tagged = materialize(
+        pts.unionByName(prb).orderBy(F.col("_k").desc(), F.col("_probe").asc())
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    running = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.min(F.when(F.col("_probe") == 0, F.col("_k"))).over(running))
+    # One row per range: the smallest point in it; earlier ranges (larger keys) carry over.
+    per_range = tagged.groupBy("_pid").agg(F.min(F.when(F.col("_probe") == 0, F.col("_k"))).alias("_pmin"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select("_pid", F.min("_pmin").over(earlier).alias("_carry"))
+    return (
+        local.filter(F.col("_probe") == 1)
+        .join(F.broadcast(carry), "_pid")
+        .select(F.col("_k").alias(key), *extra, F.coalesce("_local", "_carry").alias(out))
+    )
