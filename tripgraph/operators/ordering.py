@@ -73,3 +73,19 @@ def successor(points: DataFrame, probes: DataFrame, key: str = "key", out: str =
         .join(F.broadcast(carry), "_pid")
         .select(F.col("_k").alias(key), *extra, F.coalesce("_local", "_carry").alias(out))
     )
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str,
+                start: int = 1) -> DataFrame:
+    """Number rows ``start, start+1, ...`` inside each ``group`` in ``order``, like ``row_number()``.
+
+    Rows are numbered once over the whole table in ``(group, order)`` (a balanced range
+    sort), then each group's first number is subtracted. No group is ever gathered into a
+    single task, so one group holding a large share of the rows costs no more than any other
+    range of the sort. ``order`` should make the order total within a group.
+    """
+    numbered = dense_index(df, [*group, *order], "_g")
+    firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    return (numbered.join(firsts, list(group))
+            .withColumn(name, F.col("_g") - F.col("_g0") + F.lit(start))
+            .drop("_g", "_g0"))

@@ -11,10 +11,11 @@ window, never on the window alone, so no query degenerates into all pairs of a w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph import vocab
+from tripgraph.operators.ordering import rank_within
 
 NS = vocab.DEFAULT_NS
 
@@ -140,20 +141,22 @@ def max_delay(wt: DataFrame, ns: str = NS) -> DataFrame:
 
 
 def delays_in_order(wt: DataFrame, ns: str = NS, descending: bool = False) -> DataFrame:
-    """Delays of each window numbered by value (ascending by default), ties by stop time."""
+    """Delays of each window numbered by value (ascending by default), ties by stop time.
+
+    Positions come from one balanced sort over all windows (``rank_within``), so a window
+    holding a large share of the reports is not ranked by a single task.
+    """
     value = F.col("o_num").desc() if descending else F.col("o_num").asc()
-    w = Window.partitionBy("window_start").orderBy(value, F.col("s").asc())
-    return delays(wt, ns).select(
-        "window_start", F.row_number().over(w).cast("long").alias("position"),
-        F.col("s").alias("stoptime"), F.col("o_num").alias("delay"))
+    ranked = rank_within(delays(wt, ns).select("window_start", "s", "o", "o_num"), ["window_start"],
+                         [value, F.col("s").asc(), F.col("o").asc()], "position")
+    return ranked.select("window_start", "position", F.col("s").alias("stoptime"), F.col("o_num").alias("delay"))
 
 
 def delay_rank_slots(wt: DataFrame, ns: str = NS) -> DataFrame:
     """Slots 1..N per window, largest delay first, ties by stop time."""
-    w = Window.partitionBy("window_start").orderBy(F.col("o_num").desc(), F.col("s").asc())
-    return delays(wt, ns).select(
-        "window_start", F.row_number().over(w).cast("long").alias("slot"),
-        F.col("s").alias("stoptime"), F.col("o_num").alias("delay"))
+    ranked = rank_within(delays(wt, ns).select("window_start", "s", "o", "o_num"), ["window_start"],
+                         [F.col("o_num").desc(), F.col("s").asc(), F.col("o").asc()], "slot")
+    return ranked.select("window_start", "slot", F.col("s").alias("stoptime"), F.col("o_num").alias("delay"))
 
 
 # ---------------------------------------------------------------- graph patterns with the timetable

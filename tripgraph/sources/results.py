@@ -10,7 +10,7 @@ Output: ``run, engine, query, window_id, terms`` with one row per solution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgraph.functions import terms as tf
@@ -84,11 +84,11 @@ def _binding_rows(rows: DataFrame) -> DataFrame:
 
 def _spark_rows(spark_out: DataFrame) -> DataFrame:
     """Spark batch folders: ``List(a, b)`` lines of folders that hold ``_SUCCESS``, numbered by batch time."""
+    from tripgraph.operators.ordering import rank_within
+
     folders = spark_out.select("run", "query", "folder", "batch_ms").dropDuplicates(["run", "query", "folder"])
-    ranked = folders.select(
-        "run", "query", "folder",
-        (F.dense_rank().over(Window.partitionBy("run", "query").orderBy("batch_ms")) - 1).cast("long").alias("window_id"),
-    )
+    ranked = rank_within(folders, ["run", "query"], ["batch_ms", "folder"], "window_id", start=0).select(
+        "run", "query", "folder", "window_id")
     done = spark_out.filter(F.col("file") == SUCCESS_MARKER).select("run", "query", "folder").dropDuplicates()
     lines = spark_out.filter((F.col("file") != SUCCESS_MARKER) & F.col("line").rlike(SPARK_ROW_PATTERN))
     inside = F.split(F.regexp_extract("line", SPARK_ROW_PATTERN, 1), ", ", -1)
