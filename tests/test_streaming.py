@@ -95,3 +95,32 @@ def test_message_validation_rejects_non_triples(spark):
     bad = {r.offset: r.reason for r in messages.message_rejects(df).collect()}
     assert set(bad) == {3, 4, 5, 6, 7, 8}
     assert bad[3] == "wrong_length" and bad[4] == "not_json_array" and bad[6] == "not_three_strings"
+
+
+def test_continuous_trigger_emits_closed_windows_once(spark, scratch):
+    """A processing-time trigger keeps the query running; closed windows appear exactly once."""
+    src = oracle.data_dir("sf0.001")
+    paths = _split_topic(spark, src, os.path.join(scratch, "parts"), parts=2)
+    topic, out, ckpt = (os.path.join(scratch, x) for x in ("topic", "out", "ckpt"))
+    _stage(paths, 2, topic)
+    q = runner.run_windowed(spark, "delay_report_count", messages.decode_messages(
+        messages.read_message_stream(spark, topic, max_files_per_trigger=1)), out, ckpt,
+        trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    done = runner.stream_results(spark, out)
+    assert done is not None and done.count() > 0
+    assert done.select("window_start").distinct().count() == done.count()
+    last = runner.closed_through(spark, out)
+    all_events = messages.decode_messages(messages.read_messages(spark, topic))
+    want = runner.get_query("delay_report_count").apply(
+        window_triples(all_events, 1, [runner.NS + "hasDelay"]), None).filter(F.col("window_start") <= F.lit(last))
+    assert oracle.rows_of_spark(done) == oracle.rows_of_spark(want)
+
+
+def test_unknown_query_name_is_an_error():
+    with pytest.raises(ValueError):
+        runner.get_query("no_such_query")
