@@ -47,6 +47,7 @@ def capture_events(spark: SparkSession, data_dir: str, predicates: list[str] | N
 
 
 def load_timetable(spark: SparkSession, data_dir: str) -> timetable.Timetable:
+    """The four GTFS tables of ``data_dir``; stop times spread over the cluster when under-split."""
     tt = timetable.read_timetable(spark, data_dir, "parquet")
     return timetable.Timetable(tt.stops, tt.routes, tt.trips, spread(tt.stop_times, ["line_no"]))
 
@@ -64,6 +65,7 @@ _BOTH = [vocab.HAS_DELAY, vocab.HAS_ARRIVED]
 # ---------------------------------------------------------------- capture log
 
 def capture_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the capture log; malformed lines are left out (see capture_line_rejects)."""
     return capture_events(spark, data_dir)
 
 
@@ -73,23 +75,28 @@ def run_capture_log_ingest(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def capture_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture lines that are not triples, with the reason: field_count, bad_time or empty_field."""
     return capture.capture_rejects(capture_lines(spark, data_dir))
 
 
 def capture_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per (s, p, o): the earliest report (untimed last), ties to the first line."""
     return ev.dedupe_events(capture_events(spark, data_dir))
 
 
 def capture_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position 1..N of each timed event in the sorted log (time, then s, p, o, then line)."""
     return ev.order_positions(capture_events(spark, data_dir), ["seq"]).select("position", "seq")
 
 
 def capture_limit(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The log cut after its n-th arrival report in input order (no cut below n arrivals)."""
     cut = ev.limit_at_nth_arrival(capture_events(spark, data_dir), n)
     return cut.select("seq", "ts", "s", "p", "o")
 
 
 def capture_log_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed events as clean four-field log lines with their position in time order."""
     ordered = ev.order_positions(capture_events(spark, data_dir), ["seq"])
     return ordered.select("position", ev.log_line().alias("line"))
 
@@ -100,6 +107,7 @@ def write_capture_log(spark: SparkSession, data_dir: str, out_path: str) -> None
 
 
 def capture_window_split(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """Timed events in count windows of `size` in input order, each as a logic-program fact."""
     timed = capture_events(spark, data_dir).filter(F.col("ts").isNotNull())
     return win.count_windows(timed, size).select("seq", "window_no", export.event_fact().alias("fact"))
 
@@ -114,6 +122,7 @@ def write_capture_window_split(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def time_window_fact_export(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Timed events as facts in tumbling windows of `seconds`, windows numbered from 0."""
     timed = win.add_window_start(capture_events(spark, data_dir).filter(F.col("ts").isNotNull()), seconds)
     # Number the non-empty windows: one row per window, then a dense index over that small table.
     starts = timed.select("window_start").distinct()
@@ -123,17 +132,20 @@ def time_window_fact_export(spark: SparkSession, data_dir: str, seconds: int = 6
 
 
 def write_time_window_facts(spark: SparkSession, data_dir: str, out_dir: str, seconds: int = 60) -> None:
+    """One fact folder per tumbling time window (``window=000``, ...), facts in input order."""
     facts = time_window_fact_export(spark, data_dir, seconds).withColumn(
         "window", F.lpad(F.col("window_no").cast("string"), 3, "0"))
     export.write_partitioned_lines(facts, out_dir, "window", "fact", ["seq"])
 
 
 def rate_window_ids(spark: SparkSession, data_dir: str, seconds: float = 3, delay: float = 1) -> DataFrame:
+    """Window ids a replay at one event per `delay` seconds would fill for windows of `seconds`."""
     timed = capture_events(spark, data_dir).filter(F.col("ts").isNotNull())
     return win.rate_windows(timed, seconds, delay).select("seq", "window_id")
 
 
 def anchored_window_ids(spark: SparkSession, data_dir: str, seconds: float = 60) -> DataFrame:
+    """Window ids where the first event `seconds` after a window opened opens the next one."""
     from tripgraph.operators.anchored import anchored_windows
     timed = capture_events(spark, data_dir).filter(F.col("ts").isNotNull())
     return anchored_windows(timed, seconds).select("seq", "window_id")
@@ -141,11 +153,13 @@ def anchored_window_ids(spark: SparkSession, data_dir: str, seconds: float = 60)
 
 def retimed_events(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPLAY_START,
                    delay: float = 0.5) -> DataFrame:
+    """Events given evenly spaced times `start + k * delay` in input order."""
     return win.retime(capture_events(spark, data_dir).select("seq"), start, delay).select("seq", "ts")
 
 
 def log_replay_publish(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPLAY_START,
                        speed: float = 1.0) -> DataFrame:
+    """Timed events as JSON triple messages, with times shifted to `start` and scaled by `speed`."""
     timed = capture_events(spark, data_dir).filter(F.col("ts").isNotNull())
     shifted = win.shift_to(timed, start, speed)
     return shifted.select("seq", "publish_at", terms.encode_triple("s", "p", "o").alias("value"))
@@ -163,23 +177,28 @@ def write_replay_messages(spark: SparkSession, data_dir: str, out_path: str, sta
 # ---------------------------------------------------------------- windowed queries (capture log)
 
 def arrivals_in_window(spark, data_dir, seconds: int = 1):
+    """Arrival reports per window (distinct per window)."""
     return suite.arrivals_in_window(_window_triples(spark, data_dir, seconds, _ARRIVAL))
 
 
 def large_delays(spark, data_dir, seconds: int = 1, threshold: int = 30, inclusive: bool = False):
+    """Delay reports above `threshold` per window (`inclusive` for >=)."""
     return suite.large_delays(_window_triples(spark, data_dir, seconds, _DELAY), threshold=threshold,
                               inclusive=inclusive)
 
 
 def delays_and_arrivals(spark, data_dir, seconds: int = 1):
+    """Delays and arrivals of each window as one bag of (stop time, value)."""
     return suite.delays_and_arrivals(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
 def delays_and_arrivals_distinct(spark, data_dir, seconds: int = 1):
+    """Delays and arrivals of each window as a set of (stop time, value)."""
     return suite.delays_and_arrivals_distinct(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
 def delays_with_arrival(spark, data_dir, seconds: int = 1):
+    """Each delay with every arrival of its stop time in its window, or NULL."""
     return suite.delays_with_arrival(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
@@ -199,26 +218,32 @@ def delay_report_count(spark, data_dir, seconds: int = 1, distinct: bool = True)
 
 
 def delayed_stoptime_count(spark, data_dir, seconds: int = 1):
+    """Distinct delayed stop times per window."""
     return suite.delayed_stoptime_count(_window_triples(spark, data_dir, seconds, _DELAY))
 
 
 def max_delay(spark, data_dir, seconds: int = 1):
+    """Largest delay per window."""
     return suite.max_delay(_window_triples(spark, data_dir, seconds, _DELAY))
 
 
 def delays_in_order(spark, data_dir, seconds: int = 1, descending: bool = False):
+    """Delays of each window numbered by value (ascending unless `descending`)."""
     return suite.delays_in_order(_window_triples(spark, data_dir, seconds, _DELAY), descending=descending)
 
 
 def delay_rank_slots(spark, data_dir, seconds: int = 1):
+    """Slots 1..N per window, largest delay first."""
     return suite.delay_rank_slots(_window_triples(spark, data_dir, seconds, _DELAY))
 
 
 def delays_without_arrival(spark, data_dir, seconds: int = 1):
+    """Delays whose stop time has no arrival in the same window."""
     return suite.delays_without_arrival(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
 def delays_having_arrival(spark, data_dir, seconds: int = 1):
+    """Delays whose stop time also has an arrival in the same window, each once."""
     return suite.delays_having_arrival(_window_triples(spark, data_dir, seconds, _BOTH))
 
 
@@ -232,54 +257,65 @@ def _profile(spark, data_dir):
 
 
 def delays_with_stop(spark, data_dir, seconds: int = 1):
+    """Delays with their planned stop; delays of unknown stop times are dropped."""
     return suite.delays_with_stop(_window_triples(spark, data_dir, seconds, _DELAY), _lookup(spark, data_dir))
 
 
 def delays_with_optional_stop(spark, data_dir, seconds: int = 1):
+    """Delays with their planned stop, or NULL when the stop time is unknown."""
     return suite.delays_with_optional_stop(_window_triples(spark, data_dir, seconds, _DELAY),
                                            _lookup(spark, data_dir))
 
 
 def delayed_trips_at_stops(spark, data_dir, seconds: int = 1):
+    """Trips with a delay report at a named stop, per window."""
     return suite.delayed_trips_at_stops(_window_triples(spark, data_dir, seconds, _DELAY),
                                         _profile(spark, data_dir))
 
 
 def trips_making_up_time(spark, data_dir, seconds: int = 5):
+    """Consecutive stops of one trip where the later reports a smaller delay, per window."""
     return suite.trips_making_up_time(_window_triples(spark, data_dir, seconds, _DELAY), _profile(spark, data_dir))
 
 
 def late_arrivals(spark, data_dir, seconds: int = 5):
+    """Arrivals later than planned + 1000, comparing the reported value as written."""
     return suite.late_arrivals(_window_triples(spark, data_dir, seconds, _ARRIVAL), _profile(spark, data_dir))
 
 
 def late_arrivals_service_day(spark, data_dir, seconds: int = 5, zone: str = "America/Chicago"):
+    """Arrivals more than 1000 s late, the arrival taken as seconds into its service day in `zone`."""
     return suite.late_arrivals_service_day(_window_triples(spark, data_dir, seconds, _ARRIVAL),
                                            _profile(spark, data_dir), zone=zone)
 
 
 def transfer_opportunities(spark, data_dir, seconds: int = 5, max_gap: int = 500):
+    """Pairs of arrivals at one named stop less than `max_gap` apart, per window."""
     return suite.transfer_opportunities(_window_triples(spark, data_dir, seconds, _ARRIVAL),
                                         _profile(spark, data_dir), max_gap=max_gap)
 
 
 def route_window_delay_summary(spark, data_dir, seconds: int = 3600):
+    """Per route and window: delay reports, distinct stop times, largest delay."""
     tt = load_timetable(spark, data_dir)
     return suite.route_window_delay_summary(_window_triples(spark, data_dir, seconds, _DELAY),
                                             gr.stop_time_index(tt.stop_times), tt.trips)
 
 
 def stop_window_arrival_counts(spark, data_dir, seconds: int = 3600):
+    """Per stop and window: arrival reports, with the stop's name."""
     tt = load_timetable(spark, data_dir)
     return suite.stop_window_arrival_counts(_window_triples(spark, data_dir, seconds, _ARRIVAL),
                                             gr.stop_lookup(tt.stop_times), gr.named_stops(tt.stops))
 
 
 def approx_delayed_stoptime_count(spark, data_dir, seconds: int = 3600, rsd: float = 0.01):
+    """Estimated distinct delayed stop times per window (HyperLogLog++, `rsd`)."""
     return suite.approx_delayed_stoptime_count(_window_triples(spark, data_dir, seconds, _DELAY), rsd=rsd)
 
 
 def sliding_max_delay(spark, data_dir, range_seconds: int = 5, step_seconds: int = 1):
+    """Largest delay in sliding windows of `range_seconds` advancing by `step_seconds`."""
     ds = capture_events(spark, data_dir, [NS + vocab.HAS_DELAY]).filter(
         F.col("ts").isNotNull() & (F.col("p") == NS + vocab.HAS_DELAY) & (F.col("o_kind") == "integer"))
     return (win.sliding_windows(ds.select("ts", "o_num"), range_seconds, step_seconds)
@@ -309,14 +345,17 @@ def window_counts_with_empty(spark, data_dir, seconds: int = 60):
 # ---------------------------------------------------------------- timetable graph
 
 def timetable_load_validate(spark, data_dir):
+    """Keyable stop times with sequence and clock times as integers."""
     return timetable.load_validate(load_timetable(spark, data_dir).stop_times)
 
 
 def timetable_rejects(spark, data_dir):
+    """Timetable rows that cannot be keyed, with table, line number and reason."""
     return timetable.timetable_rejects(load_timetable(spark, data_dir))
 
 
 def timetable_graph_build(spark, data_dir):
+    """The static graph of the timetable: one row per distinct triple."""
     return gr.graph_triples(load_timetable(spark, data_dir))
 
 
@@ -328,30 +367,37 @@ def write_timetable_graph(spark, data_dir, out_dir: str) -> None:
 
 
 def stop_lookup(spark, data_dir):
+    """Stop-time IRI to stop IRI, the newest stop_times row winning."""
     return _lookup(spark, data_dir)
 
 
 def property_resolution(spark, data_dir):
+    """One stop_times row per trip and sequence, the newest row winning."""
     return gr.resolve_stop_times(load_timetable(spark, data_dir).stop_times)
 
 
 def timetable_trip_limit(spark, data_dir, n: int = 100):
+    """The graph of a timetable cut to its first `n` trips by id (all stops and routes)."""
     return gr.graph_triples(gr.limit_trips(load_timetable(spark, data_dir), n))
 
 
 def timetable_fact_export(spark, data_dir):
+    """The graph as logic-program facts."""
     return export.timetable_facts(timetable_graph_build(spark, data_dir))
 
 
 def timetable_ntriples_export(spark, data_dir):
+    """The graph as N-Triples lines."""
     return export.ntriples_lines(timetable_graph_build(spark, data_dir))
 
 
 def timetable_turtle_export(spark, data_dir):
+    """The graph as Turtle statements, one per subject."""
     return export.turtle_statements(timetable_graph_build(spark, data_dir))
 
 
 def timetable_rdfxml_export(spark, data_dir, subjects_per_doc: int = 20000):
+    """The graph as RDF/XML documents of bounded size."""
     return export.rdfxml_documents(timetable_graph_build(spark, data_dir), subjects_per_doc=subjects_per_doc)
 
 
@@ -373,10 +419,12 @@ def _snapshots(spark, data_dir):
 
 
 def snapshot_delay_events(spark, data_dir):
+    """One hasDelay event per stop-time update with a trip, sequence and arrival delay."""
     return snapshots.delay_events(_snapshots(spark, data_dir))
 
 
 def snapshot_arrival_events(spark, data_dir):
+    """One hasArrived event per vehicle stopped at a stop."""
     return snapshots.arrival_events(_snapshots(spark, data_dir))
 
 
@@ -389,10 +437,12 @@ def snapshot_capture(spark, data_dir, kind: str = "both"):
 
 
 def write_snapshot_capture(spark, data_dir, out_path: str, kind: str = "both") -> None:
+    """Write the capture log made from snapshots as text files in time order."""
     export.write_lines(snapshot_capture(spark, data_dir, kind), out_path, order=["position"])
 
 
 def snapshot_delays_with_stop(spark, data_dir, seconds: int = 1):
+    """Snapshot delays with their planned stop, per window."""
     ds = snapshots.delay_events(_snapshots(spark, data_dir)).withColumn("o_kind", F.lit("integer"))
     wt = win.window_triples(ds, seconds)
     return suite.delays_with_stop(wt, _lookup(spark, data_dir))
@@ -405,6 +455,7 @@ def _outputs(spark, data_dir):
 
 
 def result_normalise(spark, data_dir):
+    """Every engine's solutions as lists of short values."""
     return results.normalise(_outputs(spark, data_dir))
 
 
@@ -414,10 +465,12 @@ def write_result_normalise(spark, data_dir, out_path: str) -> None:
 
 
 def result_compare(spark, data_dir):
+    """Solutions whose counts differ between two engines of one run and query."""
     out = _outputs(spark, data_dir)
     return compare_results(results.normalise(out), results.answered(out))
 
 
 def cross_engine_agreement(spark, data_dir):
+    """Per query and engine pair: runs answered by both, shared and one-sided solutions."""
     out = _outputs(spark, data_dir)
     return agreement(results.normalise(out), results.answered(out))

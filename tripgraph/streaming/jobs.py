@@ -70,46 +70,57 @@ def run_bounded(spark: SparkSession, data_dir: str, name: str, watermark: str =
 
 
 def stream_delays_with_stop(spark, data_dir):
+    """Streamed delays with their planned stop, per one-second window of arrival time."""
     return run_bounded(spark, data_dir, "delays_with_stop")
 
 
 def stream_delays_with_arrival(spark, data_dir):
+    """Each streamed delay with any arrival of its stop time in its one-second window."""
     return run_bounded(spark, data_dir, "delays_with_arrival")
 
 
 def stream_delay_report_count(spark, data_dir):
+    """Distinct streamed delay reports per one-second window."""
     return run_bounded(spark, data_dir, "delay_report_count")
 
 
 def stream_delayed_stoptime_count(spark, data_dir):
+    """Distinct streamed delayed stop times per one-second window."""
     return run_bounded(spark, data_dir, "delayed_stoptime_count")
 
 
 def stream_delays_in_order(spark, data_dir):
+    """Streamed delays of each one-second window in numeric order."""
     return run_bounded(spark, data_dir, "delays_in_order")
 
 
 def stream_trips_making_up_time(spark, data_dir):
+    """Consecutive streamed stops of a trip where the later delay is smaller, per 5 s window."""
     return run_bounded(spark, data_dir, "trips_making_up_time")
 
 
 def stream_late_arrivals(spark, data_dir):
+    """Streamed arrivals later than planned + 1000, per 5 s window."""
     return run_bounded(spark, data_dir, "late_arrivals")
 
 
 def stream_transfer_opportunities(spark, data_dir):
+    """Pairs of streamed arrivals at one named stop < 500 apart, per 5 s window."""
     return run_bounded(spark, data_dir, "transfer_opportunities")
 
 
 def stream_delay_rank_slots(spark, data_dir):
+    """Largest-first slots of streamed delays per one-second window."""
     return run_bounded(spark, data_dir, "delay_rank_slots")
 
 
 def stream_delays_without_arrival(spark, data_dir):
+    """Streamed delays with no arrival of their stop time in the window."""
     return run_bounded(spark, data_dir, "delays_without_arrival")
 
 
 def stream_max_delay(spark, data_dir):
+    """Largest streamed delay per one-second window."""
     return run_bounded(spark, data_dir, "max_delay")
 
 
