@@ -53,7 +53,7 @@ def test_replay_messages_decode_exactly(spark):
         "seq", F.get("t", 0).alias("s"), F.get("t", 1).alias("p"), F.get("t", 2).alias("o"))
     orig = jobs.capture_events(spark, d).filter(F.col("ts").isNotNull()).select("seq", "s", "p", "o")
     assert oracle.rows_of_spark(decoded) == oracle.rows_of_spark(orig)
-    assert all(terms.is_triple_message(F.lit(r.value)) is not None for r in msgs.limit(3).collect())
+    assert msgs.filter(~terms.is_triple_message("value")).count() == 0
     first = msgs.orderBy("publish_at").first()
     assert str(first.publish_at) == "2026-02-01 00:00:00"
     assert json.loads(first.value)

@@ -67,3 +67,35 @@ def test_command_line_runs_a_job(scratch):
     subprocess.run([sys.executable, "-m", "tripgraph", "max_delay", oracle.data_dir("sf0.001"), out,
                     "--param", "seconds=60"], check=True, env=env, cwd=root, timeout=600)
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_validated_timetable_and_rejects_are_written(spark, scratch):
+    from tripgraph.sources import timetable
+    d = oracle.data_dir("odd")
+    tt = jobs.load_timetable(spark, d)
+    timetable.write_validated(tt, scratch)
+    assert spark.read.parquet(f"{scratch}/stop_times").count() == jobs.timetable_load_validate(spark, d).count()
+    assert spark.read.parquet(f"{scratch}/rejects").count() == jobs.timetable_rejects(spark, d).count()
+
+
+def test_stream_publish_to_text_and_arrival_stamps(spark, scratch):
+    from tripgraph.sinks import export
+    from tripgraph.sources import messages
+    src = oracle.data_dir("sf0.001")
+    events = messages.decode_messages(messages.read_message_stream(spark, src, "triple_messages.parquet"))
+    export.publish_stream(events, "text", f"{scratch}/ckpt", path=f"{scratch}/out").awaitTermination()
+    published = spark.read.text(f"{scratch}/out")
+    assert published.count() == messages.decode_messages(
+        messages.read_messages(spark, src, "triple_messages.parquet")).count()
+    untimed = published.withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id())
+    stamped = messages.stamp_arrival(untimed)
+    assert stamped.filter(F.col("received_at").isNull()).count() == 0
+    assert messages.decode_messages(stamped).count() == published.count()
+
+
+def test_epoch_text_to_timestamp_truncates_to_microseconds(spark):
+    from tripgraph.functions import terms
+    rows = spark.createDataFrame([("1700000000",), ("1700000000.1234567",), ("17e8",), (None,)], "t string")
+    got = [r.ts for r in rows.select(terms.epoch_text_to_timestamp("t").alias("ts")).collect()]
+    assert str(got[0]) == "2023-11-14 22:13:20" and str(got[1]) == "2023-11-14 22:13:20.123456"
+    assert got[2] is None and got[3] is None

@@ -132,11 +132,6 @@ def timestamp_to_epoch_text(c: ColumnOrName) -> Column:
     )
 
 
-def epoch_seconds_to_timestamp(c: ColumnOrName) -> Column:
-    """Whole epoch seconds (long) to a timestamp."""
-    return F.timestamp_seconds(_col(c).cast("long"))
-
-
 def encode_triple(s: ColumnOrName, p: ColumnOrName, o: ColumnOrName) -> Column:
     """Compact JSON array ``["s","p","o"]``; quotes, backslashes and control characters escaped."""
     return F.to_json(F.array(_col(s), _col(p), _col(o)))
