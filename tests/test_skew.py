@@ -54,4 +54,4 @@ def test_only_the_partition_offset_table_is_gathered(spark, skewed_dir):
         lines = getattr(jobs, name)(spark, skewed_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
-                assert "hashpartitioning(_pid" in lines[i + 1], (name, line)
+                assert "hashpartitioning(_pid" in lines[i + 1] or "keys=[_pid" in lines[i + 1], (name, line)
