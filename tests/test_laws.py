@@ -154,3 +154,16 @@ def test_timetable_rejects_are_the_unkeyable_rows(spark):
     assert rejects.filter(F.col("table") == "stop_times").count() + valid == st.count()
     assert set(r.reason for r in rejects.select("reason").distinct().collect()) <= {
         "missing_trip_id", "bad_stop_sequence", "missing_key"}
+
+
+def test_replay_speed_scales_offsets_exactly(spark):
+    import datetime as dt
+    from decimal import Decimal
+    d = oracle.data_dir("sf0.001")
+    times = {r.seq: r.ts for r in jobs.capture_events(spark, d).filter(F.col("ts").isNotNull()).collect()}
+    t0, start = min(times.values()), dt.datetime(2026, 2, 1)
+    for speed in (3.0, 0.7):
+        got = {r.seq: r.publish_at for r in jobs.log_replay_publish(spark, d, speed=speed).collect()}
+        for seq, ts in times.items():
+            offset = (ts - t0) // dt.timedelta(microseconds=1)
+            assert got[seq] == start + dt.timedelta(microseconds=int(Decimal(offset) / Decimal(str(speed))))
