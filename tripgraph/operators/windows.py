@@ -9,6 +9,7 @@ Time windows are epoch-aligned and half-open. Within one window a repeated
 from __future__ import annotations
 
 from collections.abc import Sequence
+import datetime as dt
 from decimal import Decimal
 import math
 
@@ -44,6 +45,16 @@ def window_triples(events: DataFrame, seconds: int, predicates: Sequence[str] |
     return out.distinct() if distinct else out
 
 
+def utc_micros(text: str) -> int:
+    """Epoch microseconds of a time written ``YYYY-MM-DD HH:MM:SS[.ffffff]``, read as UTC
+    (whatever the session's time zone)."""
+    stamp = dt.datetime.fromisoformat(text)
+    if stamp.tzinfo is None:
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
+    delta = stamp - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def sliding_windows(events: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:
     """Each event once per sliding window ``[k*step, k*step + range)`` that holds it (``window_start``)."""
     w = F.window("ts", f"{range_seconds} seconds", f"{step_seconds} seconds")
@@ -78,7 +89,7 @@ def retime(events: DataFrame, start: str, delay: float, order_col: str = "seq")
         raise ValueError("delay must be positive")
     step = int((Decimal(str(delay)) * 1_000_000).to_integral_value())
     numbered = dense_index(events, [order_col], "_k", start=1)
-    start_micros = F.unix_micros(F.lit(start).cast("timestamp"))
+    start_micros = F.lit(utc_micros(start))
     return numbered.withColumn("ts", F.timestamp_micros(start_micros + F.col("_k") * F.lit(step))).drop("_k")
 
 
@@ -90,7 +101,7 @@ def shift_to(events: DataFrame, start: str, speed: float = 1.0, ts_col: str = "t
     t0 = events.agg(F.min(F.unix_micros(ts_col))).first()[0]
     if t0 is None:
         return events.withColumn("publish_at", F.lit(None).cast("timestamp"))
-    start_micros = F.unix_micros(F.lit(start).cast("timestamp"))
+    start_micros = F.lit(utc_micros(start))
     offset = F.unix_micros(ts_col) - F.lit(t0)
     if speed == 1:
         scaled = offset

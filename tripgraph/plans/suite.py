@@ -208,8 +208,13 @@ def late_arrivals(wt: DataFrame, profile: DataFrame, ns: str = NS, slack: int =
     )
 
 
+_DAY_MICROS = 86_400 * 1_000_000
+
+
 def _local_midnight(day: Column, zone: str) -> Column:
-    return F.unix_seconds(F.to_utc_timestamp(day.cast("timestamp"), zone))
+    """Epoch seconds of local midnight of ``day`` in ``zone`` (the day as raw wall-clock micros)."""
+    wall = F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_DAY_MICROS))
+    return F.unix_seconds(F.to_utc_timestamp(wall, zone))
 
 
 def service_day_seconds(arrival: Column, planned: Column, zone: str) -> Column:
@@ -217,8 +222,10 @@ def service_day_seconds(arrival: Column, planned: Column, zone: str) -> Column:
 
     Candidates are the arrival's local date in ``zone`` and the days either side; the
     one whose midnight puts the arrival closest to ``planned`` wins, ties to the earlier.
+    Dates are taken from raw microseconds, so the session's time zone plays no part.
     """
-    local_day = F.to_date(F.from_utc_timestamp(F.timestamp_seconds(arrival), zone))
+    local_wall = F.from_utc_timestamp(F.timestamp_seconds(arrival), zone)
+    local_day = F.date_from_unix_date(F.floor(F.unix_micros(local_wall) / F.lit(_DAY_MICROS)).cast("int"))
     mids = [_local_midnight(F.date_add(local_day, k), zone) for k in (-1, 0, 1)]
     errs = [F.abs(arrival - m - planned) for m in mids]
     best = (F.when((errs[0] <= errs[1]) & (errs[0] <= errs[2]), mids[0])
