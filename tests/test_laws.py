@@ -167,3 +167,20 @@ def test_replay_speed_scales_offsets_exactly(spark):
         for seq, ts in times.items():
             offset = (ts - t0) // dt.timedelta(microseconds=1)
             assert got[seq] == start + dt.timedelta(microseconds=int(Decimal(offset) / Decimal(str(speed))))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    d = oracle.data_dir("sf0.001")
+
+    def as_micros(df):
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return oracle.rows_of_spark(df.select(*cols))
+
+    names = ["late_arrivals_service_day", "retimed_events", "log_replay_publish", "delay_report_count"]
+    before = {n: as_micros(getattr(jobs, n)(spark, d)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = {n: as_micros(getattr(jobs, n)(spark, d)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
