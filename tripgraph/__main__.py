@@ -25,12 +25,17 @@ def _value(text: str):
     return {"true": True, "false": False}.get(text.lower(), text)
 
 
+# Functions with the (spark, data_dir) shape that are building blocks rather than queries.
+_HELPERS = {"load_timetable", "batch_equivalent"}
+
+
 def available() -> dict:
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            returns_rows = not name.startswith(("_", "write_", "run_")) and name not in _HELPERS
+            if fn.__module__ == module.__name__ and returns_rows and params[:2] == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 
