@@ -529,6 +529,7 @@ STREAM_TRANSFER_OPPORTUNITIES = _over_messages(TRANSFER_OPPORTUNITIES)
 STREAM_DELAY_RANK_SLOTS = _over_messages(DELAY_RANK_SLOTS)
 STREAM_DELAYS_WITHOUT_ARRIVAL = _over_messages(DELAYS_WITHOUT_ARRIVAL)
 STREAM_MAX_DELAY = _over_messages(MAX_DELAY)
+STREAM_ROUTE_DELAY_SUMMARY = _over_messages(ROUTE_WINDOW_DELAY_SUMMARY)
 
 # Query name -> reference SQL, for the jobs whose full result the SQL states.
 BY_QUERY = {
@@ -595,6 +596,7 @@ BY_QUERY = {
     "stream_delay_rank_slots": STREAM_DELAY_RANK_SLOTS,
     "stream_delays_without_arrival": STREAM_DELAYS_WITHOUT_ARRIVAL,
     "stream_max_delay": STREAM_MAX_DELAY,
+    "stream_route_delay_summary": STREAM_ROUTE_DELAY_SUMMARY,
     "delay_report_bag_count": DELAY_REPORT_BAG_COUNT,
 }
 
@@ -603,4 +605,4 @@ STREAMING = {"message_stream_ingest", "snapshot_capture_stream", "stream_delays_
              "stream_delays_with_arrival", "stream_delay_report_count", "stream_delayed_stoptime_count",
              "stream_delays_in_order", "stream_trips_making_up_time", "stream_late_arrivals",
              "stream_transfer_opportunities", "stream_delay_rank_slots", "stream_delays_without_arrival",
-             "stream_max_delay"}
+             "stream_max_delay", "stream_route_delay_summary"}

@@ -266,20 +266,29 @@ def transfer_opportunities(wt: DataFrame, profile: DataFrame, ns: str = NS, max_
     return left.join(right, cond, "inner").select("window_start", "stop_name", "arrival1", "arrival2")
 
 
-def route_window_delay_summary(wt: DataFrame, index: DataFrame, trips: DataFrame, ns: str = NS) -> DataFrame:
-    """Per window and route: distinct delay reports, distinct stop times and the largest delay."""
+def stoptime_routes(index: DataFrame, trips: DataFrame, ns: str = NS) -> DataFrame:
+    """Stop-time IRI to the route IRI of its trip (``hasStt`` then ``isonRoute``)."""
     routes = trips.filter(F.col("trip_id").isNotNull() & F.col("route_id").isNotNull()).select(
         "trip_id", F.concat(F.lit(ns + vocab.ROUTE + "/"), F.col("route_id")).alias("route"))
+    return index.select("stoptime", "trip_id").join(routes, "trip_id", "inner").select("stoptime", "route")
+
+
+def route_summary(wt: DataFrame, routes_by_stoptime: DataFrame, ns: str = NS) -> DataFrame:
+    """Per window and route: distinct delay reports, distinct stop times and the largest delay."""
     return (
         _window_delays(wt, ns)
-        .join(index.select(F.col("stoptime").alias("s"), "trip_id"), "s", "inner")
-        .join(routes, "trip_id", "inner")
+        .join(routes_by_stoptime.select(F.col("stoptime").alias("s"), "route"), "s", "inner")
         .groupBy("window_start", "route")
         .agg(F.count(F.lit(1)).alias("n_reports"), F.count_distinct("s").alias("n_stoptimes"),
              F.max("delay").alias("max_delay"))
     )
 
 
+def route_window_delay_summary(wt: DataFrame, index: DataFrame, trips: DataFrame, ns: str = NS) -> DataFrame:
+    """Per window and route: distinct delay reports, distinct stop times and the largest delay."""
+    return route_summary(wt, stoptime_routes(index, trips, ns), ns)
+
+
 def stop_window_arrival_counts(wt: DataFrame, lookup: DataFrame, named: DataFrame, ns: str = NS) -> DataFrame:
     """Per window and stop: distinct arrival reports, with the stop's name when it has one.
 

@@ -124,6 +124,11 @@ def stream_max_delay(spark, data_dir):
     return run_bounded(spark, data_dir, "max_delay")
 
 
+def stream_route_delay_summary(spark, data_dir):
+    """Per route and hour of arrival time: streamed delay reports, distinct stop times, largest delay."""
+    return run_bounded(spark, data_dir, "route_window_delay_summary")
+
+
 def continuous_query_runner(spark: SparkSession, data_dir: str, query: str = "delays_with_stop",
                             watermark: str = "10 minutes") -> DataFrame:
     """Run the query chosen by name over the triple stream (with the stop lookup when it needs one)."""

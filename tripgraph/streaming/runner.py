@@ -42,7 +42,7 @@ class WindowedQuery:
     """A suite query as the stream runs it: window width, predicates read, static input."""
     seconds: int
     predicates: tuple[str, ...]
-    static: str | None  # None, "lookup" or "profile"
+    static: str | None  # None, "lookup", "profile" or "routes"
     fn: Callable[..., DataFrame]
     params: dict = field(default_factory=dict)
 
@@ -77,6 +77,7 @@ WINDOWED_QUERIES: dict[str, WindowedQuery] = {
     "trips_making_up_time": WindowedQuery(5, _D, "profile", suite.trips_making_up_time),
     "late_arrivals": WindowedQuery(5, _A, "profile", suite.late_arrivals),
     "transfer_opportunities": WindowedQuery(5, _A, "profile", suite.transfer_opportunities),
+    "route_window_delay_summary": WindowedQuery(3600, _D, "routes", suite.route_summary),
 }
 
 
@@ -88,13 +89,15 @@ def get_query(name: str) -> WindowedQuery:
 
 
 def static_table(kind: str | None, tt: timetable.Timetable | None, ns: str = NS) -> DataFrame | None:
-    """The static side a query joins: the stop lookup or the named-stop profile."""
+    """The static side a query joins: the stop lookup, the named-stop profile or stop-time routes."""
     if kind is None:
         return None
     if tt is None:
         raise ValueError("this query needs the timetable")
     if kind == "lookup":
         return gr.stop_lookup(tt.stop_times, ns)
+    if kind == "routes":
+        return suite.stoptime_routes(gr.stop_time_index(tt.stop_times, ns), tt.trips, ns)
     return suite.stop_time_profile(gr.stop_time_index(tt.stop_times, ns), gr.named_stops(tt.stops, ns))
 
 
