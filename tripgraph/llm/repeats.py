@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgraph.llm.hashing import Hashes
 from tripgraph.llm.suffixes import suffix_order
 from tripgraph.llm.tokens import by_size
 from tripgraph.session import materialize
@@ -37,40 +37,6 @@ _PIECE_GRAM = 8
 _CROWD = 200  # stretches of one anchor that a suffix array takes
 _BLOCK = 4 << 20  # bytes of text in one suffix array
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-@lru_cache(maxsize=4)
-def _powers(base: np.uint64, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-class _Hashes:
-    """Hash of any substring of ``text`` from two prefix sums (a polynomial modulo 2**64)."""
-
-    def __init__(self, text: np.ndarray):
-        room = 1 << max(16, int(len(text) + 1).bit_length())
-        self._inverse = _powers(_INVERSE, room)
-        self._sums = np.zeros(len(text) + 1, dtype=np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, room)[:len(text)], out=self._sums[1:])
-
-    def grams(self, size: int) -> np.ndarray:
-        sums = self._sums
-        return _mix((sums[size:] - sums[:-size]) * self._inverse[:len(sums) - size])
-
-    def at(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
-
-
-def _mix(value: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return value ^ (value >> np.uint64(32))
-
-
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     span, least = 1, values
     while 2 * span <= width:
@@ -82,7 +48,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, first start and number of starts of each stretch of ``text``."""
-    hashes = _Hashes(np.frombuffer(text, dtype=np.uint8))
+    hashes = Hashes(np.frombuffer(text, dtype=np.uint8))
     gram = min(_GRAM, length // 4)
     reach = length - gram + 1
     anchors = _sliding_minimum(hashes.grams(gram), reach)
@@ -111,7 +77,7 @@ def _repeated_starts(pieces: list[bytes], length: int) -> Iterator[tuple[int, np
     core = length - 4 * width - 2 * _PIECE_GRAM
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    hashes = _Hashes(text)
+    hashes = Hashes(text)
     begins = np.cumsum(sizes) - sizes
     grams = hashes.grams(_PIECE_GRAM)
     none = np.zeros(width - 1, dtype=np.uint64)
@@ -219,7 +185,7 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             for row, piece in enumerate(batch.column("piece").to_pylist()):
                 starts = np.arange(len(piece) - length + 1)
-                found = _Hashes(np.frombuffer(piece, dtype=np.uint8)).at(starts, starts + length)
+                found = Hashes(np.frombuffer(piece, dtype=np.uint8)).at(starts, starts + length)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_key").take(pa.array(np.full(len(starts), row))),
                      batch.column("anchor").take(pa.array(np.full(len(starts), row))), pa.array(found.view(np.int64)),

@@ -72,6 +72,7 @@ class ByteBpe:
     """Encoder and decoder of one vocabulary, with the chunks that it has met."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        """``ranks`` has each token's bytes and its id, which is also the order of merging."""
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -100,10 +101,13 @@ class ByteBpe:
             self._known.clear()
         known = self._known
         new = list(set().union(*chunks).difference(known))
-        for chunk, found in zip(new, self._model.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = array("i", found.ids).tobytes()
+        for chunk, ids in zip(new, self._encode_new(new)):
+            known[chunk] = array("i", ids).tobytes()
         return [np.frombuffer(b"".join([known[c] for c in some]), dtype=np.int32) for some in chunks]
 
+    def _encode_new(self, chunks: list[str]) -> Iterator[list[int]]:
+        return (found.ids for found in self._model.encode_batch_fast(chunks, add_special_tokens=False))
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of all ids together; a caller reads them as UTF-8 only when they are joined."""
         table = self._bytes
