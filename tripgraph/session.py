@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,14 +39,16 @@ def build_session(master: str | None = None, app_name: str = "tripgraph", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or stage intermediate tables write below it, so the
-    data survives the loss of any executor. Raises if the session names none.
+    Jobs that must cut lineage or stage intermediate tables write below it, so the data survives the
+    loss of any executor. A session on one machine that names none gets a temporary folder; on a
+    cluster that is an error, as executors would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="tripgraph-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -52,6 +58,7 @@ def materialize(df: DataFrame, name: str = "stage", partition_by: str | None = N
     The plan runs once, in one job; the returned DataFrame's lineage starts at those files,
     so later stages (and a lost executor) read them instead of replaying the plan. With
     ``partition_by`` the files are split by that column, so reading one part prunes the rest.
+    The files go with the enclosing ``scratch``, or else when the program ends.
     """
     path = scratch_path(df.sparkSession, name)
     writer = df.write.mode("errorifexists")
@@ -61,6 +68,34 @@ def materialize(df: DataFrame, name: str = "stage", partition_by: str | None = N
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Folders made by this program and not yet removed.
+_made: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one job's own outputs."""
-    return f"{checkpoint_root(spark)}/tripgraph/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/tripgraph/{name}-{uuid.uuid4().hex[:12]}"
+    if not _made:
+        atexit.register(_remove_since, 0)
+    _made.append(path)
+    return path
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the intermediate tables that jobs write inside this block when it ends.
+
+    Results must be stored by then: a DataFrame that reads such a table is of no use afterwards.
+    """
+    since = len(_made)
+    try:
+        yield
+    finally:
+        _remove_since(since)
+
+
+def _remove_since(since: int) -> None:
+    spark = SparkSession.getActiveSession()
+    while spark and len(_made) > since:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
