@@ -38,7 +38,8 @@ def made_up_texts(rng, length):
     def words(n):
         return " ".join("".join(rng.choice("abcdeé漢") for _ in range(rng.randint(1, 7))) for _ in range(n))
     passages = [words(rng.randint(length // 6, length)) for _ in range(6)]
-    texts = [None, "", "short", "ab" * length, "ab" * (length + 3), "x" * (length + 1), "x" * length]
+    texts = [words(3) + " again" * (length // 6 + k) + words(3) for k in range(1, 5)]
+    texts += [None, "", "short", "ab" * length, "ab" * (length + 3), "x" * (length + 1), "x" * length]
     for _ in range(60):
         text = words(rng.randint(1, length))
         if rng.random() < 0.6:
@@ -61,7 +62,7 @@ def test_equals_search_of_every_string(spark, monkeypatch, length, crowd):
     assert len(got) == len(texts)
     for i, want in enumerate(expected(texts, length)):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == want, i
-    assert got[0].text is None and got[1].text == ""
+    assert got[texts.index(None)].text is None and got[texts.index("")].text == ""
 
 
 def test_equal_rows_and_empty_table(spark):

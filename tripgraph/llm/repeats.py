@@ -8,7 +8,8 @@ Equal strings must meet in one task though the corpus fits in none. The smallest
 strings mostly share it, so a text falls into *stretches* of a few hundred string starts with one
 anchor each, and strings of different anchors differ. This leaves three kinds of stretches:
 
-* The anchor occurs once: no string of the stretch repeats.
+* The anchor occurs once: no string of the stretch repeats. (In periodic text it occurs more often even
+  within a stretch.)
 * The whole stretch occurs again: all its strings repeat. Copies, however many, end here.
 * Another stretch shares the anchor but differs. Here a suffix array over content-defined pieces of
   text brings alike strings together, and the strings in reach are then compared exactly. Anchors
@@ -47,11 +48,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, first start and number of starts of each stretch of ``text``."""
+    """Anchor, content hash, first start and number of starts of each stretch of ``text``, and whether
+    it could repeat a string itself, as its anchor occurs twice."""
     hashes = Hashes(np.frombuffer(text, dtype=np.uint8))
     gram = min(_GRAM, length // 4)
     reach = length - gram + 1
-    anchors = _sliding_minimum(hashes.grams(gram), reach)
+    grams = hashes.grams(gram)
+    anchors = _sliding_minimum(grams, reach)
     new = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
     first = np.concatenate(([0], new))
     count = np.diff(np.concatenate((first, [len(anchors)])))
@@ -61,7 +64,16 @@ def _stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         count = np.minimum(np.repeat(count, parts) - nth * reach, reach)
         first = np.repeat(first, parts) + nth * reach
-    return anchors[first], hashes.at(first, first + count + length - 1), first, count
+    lowest = np.flatnonzero(_lowest_around(grams, anchors, reach))
+    again = np.concatenate(([0], np.cumsum(grams[lowest[1:]] == grams[lowest[:-1]]), [0]))
+    begin, end = np.searchsorted(lowest, first), np.searchsorted(lowest, first + count + reach - 1)
+    return anchors[first], hashes.at(first, first + count + length - 1), first, count, again[end - 1] > again[begin]
+
+
+def _lowest_around(grams: np.ndarray, minima: np.ndarray, width: int) -> np.ndarray:
+    """Which grams are the smallest of any ``width`` neighbours; ``minima`` are those of each such row."""
+    none = np.zeros(width - 1, dtype=np.uint64)
+    return grams == ~_sliding_minimum(~np.concatenate((none, minima, none)), width)
 
 
 def _repeated_starts(pieces: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -80,9 +92,8 @@ def _repeated_starts(pieces: list[bytes], length: int) -> Iterator[tuple[int, np
     hashes = Hashes(text)
     begins = np.cumsum(sizes) - sizes
     grams = hashes.grams(_PIECE_GRAM)
-    none = np.zeros(width - 1, dtype=np.uint64)
-    smallest = ~_sliding_minimum(~np.concatenate((none, _sliding_minimum(grams, width), none)), width)
-    cuts = np.unique(np.concatenate((begins, np.flatnonzero(grams == smallest))))
+    cuts = np.unique(np.concatenate((begins, np.flatnonzero(
+        _lowest_around(grams, _sliding_minimum(grams, width), width)))))
     order = suffix_order(hashes.at(cuts, np.append(cuts[1:], len(text))))
     until = np.append(cuts, len(text))[np.searchsorted(cuts, cuts + core)]
     shared = hashes.at(cuts, until)[order]
@@ -125,23 +136,26 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
                 if rows:
                     found = [_stretches(texts[i], length) for i in rows]
                     owner = np.repeat(rows, [len(f[0]) for f in found])
-                    anchor, content, first, count = (np.concatenate(column) for column in zip(*found))
+                    anchor, content, first, count, again = (np.concatenate(column) for column in zip(*found))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("_key").take(pa.array(owner)), pa.array(anchor.view(np.int64)),
                          pa.array(content.view(np.int64)), pa.array(first.astype(np.int32)),
-                         pa.array(count.astype(np.int32))],
-                        names=["_key", "anchor", "content", "first", "count"])
+                         pa.array(count.astype(np.int32)), pa.array(again)],
+                        names=["_key", "anchor", "content", "first", "count", "again"])
 
     stretches = materialize(docs.select("_key", "text").mapInArrow(
-        cut, f"{key}, anchor bigint, content bigint, first int, count int"), "stretches")
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
+        cut, f"{key}, anchor bigint, content bigint, first int, count int, again boolean"), "stretches")
+    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("times"), F.max("again").alias("again")).filter(
+        "times > 1 or again").select("anchor")
     shared = materialize(stretches.join(anchors, "anchor"), "shared")
     contents = materialize(shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("_key", "first", "count")).alias("one")), "contents")
+        F.count("*").alias("times"), F.max("again").alias("again"), F.min(F.struct("_key", "first", "count")).alias("one")),
+        "contents")
     whole = shared.join(contents.filter("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "_key", "first", (F.col("first") + F.col("count") - 1).alias("last"))
 
-    differing = contents.groupBy("anchor").agg(F.count("*").alias("others")).filter("others > 1")
+    differing = contents.groupBy("anchor").agg(F.count("*").alias("others"), F.max("again").alias("again")).filter(
+        "others > 1 or again").select("anchor", "others")
     wanted = contents.join(differing, "anchor").select(
         "one._key", F.struct("anchor", "others", "one.first", "one.count").alias("stretch"))
     wanted = wanted.groupBy("_key").agg(F.collect_list("stretch").alias("stretches"))  # as many as a text has
