@@ -14,7 +14,8 @@ anchor each, and strings of different anchors differ. This leaves three kinds of
 * Another stretch shares the anchor but differs. Here a suffix array over content-defined pieces of
   text brings alike strings together, and the strings in reach are then compared exactly. Anchors
   with very many such stretches (the rim of a passage that thousands of documents quote) would make
-  one task large: their strings are counted by Spark one by one instead.
+  one task large. Their stretches are cut into short runs, of which most are whole copies or have
+  nothing in common with others; Spark counts the strings of the rest one by one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from tripgraph.session import materialize
 _GRAM = 32  # bytes of a gram that may be an anchor, or a quarter of a string if that is less
 _PIECE_GRAM = 8
 _CROWD = 200  # stretches of one anchor that a suffix array takes
+_SLICE = 16  # starts of strings that are told apart together where an anchor has more
 _BLOCK = 4 << 20  # bytes of text in one suffix array
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -195,22 +197,47 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     few = pieces.filter(F.col("others") <= _CROWD).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         sort_suffixes, f"{key}, first int, last int")
 
-    def each_string(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, piece in enumerate(batch.column("piece").to_pylist()):
-                starts = np.arange(len(piece) - length + 1)
-                found = Hashes(np.frombuffer(piece, dtype=np.uint8)).at(starts, starts + length)
+            anchors = batch.column("anchor").to_numpy().view(np.uint64)
+            found = [_slices(piece, anchor, length) for piece, anchor in zip(batch.column("piece").to_pylist(), anchors)]
+            if found:
+                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                begin, core, content = (np.concatenate(column) for column in list(zip(*found))[:3])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("_key").take(pa.array(np.full(len(starts), row))),
-                     batch.column("anchor").take(pa.array(np.full(len(starts), row))), pa.array(found.view(np.int64)),
-                     pa.array((starts + batch.column("first")[row].as_py()).astype(np.int32))],
-                    names=["_key", "anchor", "string", "first"])
-
-    strings = pieces.filter(F.col("others") > _CROWD).mapInArrow(
-        each_string, f"{key}, anchor bigint, string bigint, first int")
+                    [batch.column("_key").take(row), batch.column("anchor").take(row), pa.array(core.view(np.int64)),
+                     pa.array(content.view(np.int64)),
+                     pa.array((begin + batch.column("first").take(row).to_numpy()).astype(np.int32)),
+                     pa.array([strings.view(np.int64) for f in found for strings in f[3]], pa.list_(pa.int64()))],
+                    names=["_key", "anchor", "core", "content", "first", "strings"])
+
+    slices = materialize(pieces.filter(F.col("others") > _CROWD).mapInArrow(
+        cut_finer, f"{key}, anchor bigint, core bigint, content bigint, first int, strings array<bigint>"), "slices")
+    kinds = slices.groupBy("anchor", "core", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("_key", "first", "strings")).alias("one"))
+    alike = slices.join(kinds.filter("times > 1").select("anchor", "core", "content"), ["anchor", "core", "content"]).select(
+        "_key", "first", (F.col("first") + F.size("strings") - 1).alias("last"))
+    mixed = kinds.groupBy("anchor", "core").agg(F.count("*").alias("others")).filter("others > 1").select("anchor", "core")
+    strings = kinds.join(mixed, ["anchor", "core"]).select(
+        "anchor", "one._key", "one.first", F.posexplode("one.strings").alias("at", "string"))
     often = strings.groupBy("anchor", "string").agg(F.count("*").alias("times")).filter("times > 1")
-    many = strings.join(often, ["anchor", "string"]).select("_key", "first", F.col("first").alias("last"))
-    return whole.unionByName(few).unionByName(many)
+    single = strings.join(often, ["anchor", "string"]).select(
+        "_key", (F.col("first") + F.col("at")).alias("first"), (F.col("first") + F.col("at")).alias("last"))
+    return whole.unionByName(few).unionByName(alike).unionByName(single)
+
+
+def _slices(piece: bytes, anchor: np.uint64, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Runs of up to ``_SLICE`` starts of strings in a stretch, cut at fixed distances from the anchor:
+    first start, hash of what all strings of such a run share, hash of the run, and each string's."""
+    hashes = Hashes(np.frombuffer(piece, dtype=np.uint8))
+    starts = np.arange(len(piece) - length + 1)
+    anchors = np.flatnonzero(hashes.grams(min(_GRAM, length // 4)) == anchor)
+    nearest = anchors[np.searchsorted(anchors, starts)]
+    near_end = nearest - (nearest - starts) // _SLICE * _SLICE  # the last start that a run could have
+    first = np.flatnonzero(np.diff(near_end, prepend=-1))
+    last = np.append(first[1:], len(starts)) - 1
+    core = hashes.at(near_end[first], near_end[first] - _SLICE + 1 + length)
+    return first, core, hashes.at(first, last + length), np.split(hashes.at(starts, starts + length), first[1:])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
