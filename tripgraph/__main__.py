@@ -12,7 +12,7 @@ import argparse
 import inspect
 
 from tripgraph.plans import jobs
-from tripgraph.session import build_session
+from tripgraph.session import build_session, scratch
 from tripgraph.streaming import jobs as stream_jobs
 
 
@@ -50,11 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(app_name=f"tripgraph-{args.job}")
-    df = available()[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
-    writer = df.write.mode("overwrite")
-    if args.format == "csv":
-        writer = writer.option("header", True)
-    writer.format(args.format).save(args.out_path)
+    with scratch():
+        df = available()[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+        writer = df.write.mode("overwrite")
+        if args.format == "csv":
+            writer = writer.option("header", True)
+        writer.format(args.format).save(args.out_path)
 
 
 if __name__ == "__main__":

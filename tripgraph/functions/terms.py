@@ -14,18 +14,21 @@ from tripgraph import vocab
 ColumnOrName = Column | str
 
 # An integer object: optional minus sign and 1 to 18 ASCII digits (always fits a long).
-INTEGER_PATTERN = r"^-?[0-9]{1,18}$"
+INTEGER_PATTERN = r"^-?[0-9]{1,18}\z"
 # Epoch seconds as written in capture logs: digits, optionally '.' and more digits.
-EPOCH_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+EPOCH_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+# Seconds up to this many fit a timestamp, which counts microseconds in a long.
+LAST_SECOND = 9_223_372_036_853
 # GTFS clock value H:MM:SS (hours may pass 24).
-CLOCK_PATTERN = r"^([0-9]+):([0-9]{2}):([0-9]{2})$"
-# One JSON string token (RFC 8259): no raw control characters, only valid escapes.
-_JSON_STRING = r'"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"'
+CLOCK_PATTERN = r"^([0-9]+):([0-9]{2}):([0-9]{2})\z"
+# One JSON string token (RFC 8259): no raw control characters, only valid escapes. Runs of plain
+# characters are taken whole and nothing is taken back, so a long string needs no deep stack.
+_JSON_STRING = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"'
 _JSON_WS = r"[ \t\n\r]*"
 # A JSON array of exactly three strings, white space allowed between tokens.
 TRIPLE_MESSAGE_PATTERN = (
     "^" + _JSON_WS + r"\[" + _JSON_WS + _JSON_STRING + _JSON_WS + "," + _JSON_WS + _JSON_STRING
-    + _JSON_WS + "," + _JSON_WS + _JSON_STRING + _JSON_WS + r"\]" + _JSON_WS + "$"
+    + _JSON_WS + "," + _JSON_WS + _JSON_STRING + _JSON_WS + r"\]" + _JSON_WS + r"\z"
 )
 
 
@@ -108,6 +111,19 @@ def service_seconds(c: ColumnOrName) -> Column:
     return F.when(ok, total)
 
 
+def epoch_seconds(c: ColumnOrName) -> Column:
+    """Epoch seconds to a timestamp; NULL for a number beyond what a timestamp holds."""
+    c = _col(c)
+    return F.when(c.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(c))
+
+
+def up_to(bound: int) -> str:
+    """Pattern of the numbers from 0 to ``bound``, with any leading zeros."""
+    digits = str(bound)
+    lower = [f"{digits[:i]}[0-{int(d) - 1}][0-9]{{{len(digits) - i - 1}}}" for i, d in enumerate(digits) if d > "0"]
+    return f"0*+(?:[0-9]{{0,{len(digits) - 1}}}(?![0-9])|{'|'.join([*lower, digits])})"
+
+
 def epoch_text_to_timestamp(c: ColumnOrName) -> Column:
     """Epoch seconds text (``123`` or ``123.4567891``) to a UTC timestamp, truncated to the microsecond.
 

@@ -51,14 +51,10 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
     # Level k holds the orbit's first 2**k openers (with their ids) and the jump table J_k.
     # The next level's orbit adds J_k of every opener so far (ids + 2**k), and
     # J_{k+1} = J_k o J_k; both are written in one job, tagged by kind.
-    # The orbit holds at most one opener per bucket, so its size is bounded by max_windows;
-    # within that bound it is broadcast and the jump table is probed without a shuffle.
-    small_orbit = max_windows <= 2_000_000
     jump = materialize(_next_times(times, width), "jump")
     orbit = spark.createDataFrame([(t0, 0)], "t long, window_id long")
     for k in range(levels):
-        side = F.broadcast(orbit) if small_orbit else orbit
-        moved = (jump.join(side, "t", "inner").filter(F.col("nxt").isNotNull())
+        moved = (jump.join(orbit, "t", "inner").filter(F.col("nxt").isNotNull())
                  .select(F.col("nxt").alias("t"), (F.col("window_id") + F.lit(1 << k)).alias("window_id")))
         grown = orbit.unionByName(moved)
         if k == levels - 1:
@@ -80,8 +76,6 @@ def anchored_window_ids(ts_values: DataFrame, seconds: float) -> DataFrame:
         F.col("t").alias("open_t"), "window_id")
     here = openers.select("b", F.col("open_t").alias("open_here"), F.col("window_id").alias("id_here"))
     prev = openers.select((F.col("b") + 1).alias("b"), F.col("window_id").alias("id_prev"))
-    if small_orbit:
-        here, prev = F.broadcast(here), F.broadcast(prev)
     return (
         times.withColumn("b", F.floor((F.col("t") - F.lit(t0)) / F.lit(width)).cast("long"))
         .join(here, "b", "left").join(prev, "b", "left")

@@ -69,7 +69,7 @@ def _triple(p: str, o: Column, kind: str, ns: str) -> Column:
 
 def _int_code(c: str) -> Column:
     t = terms.trim_ws(c)
-    return F.when(t.rlike(r"^-?[0-9]{1,18}$"), t.try_cast("long"))
+    return F.when(t.rlike(terms.INTEGER_PATTERN), t.try_cast("long"))
 
 
 def _explode(df: DataFrame, subject: Column, triples: list[Column]) -> DataFrame:
@@ -135,7 +135,7 @@ def graph_triples(tt: Timetable, ns: str = vocab.DEFAULT_NS) -> DataFrame:
 def write_graph_table(triples: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store triples as Parquet partitioned by predicate local name (``predicate`` column)."""
     (triples.withColumn("predicate", terms.local_name("p"))
-     .repartition("predicate")
+     .hint("rebalance", "predicate")  # a predicate with many triples is written by many tasks
      .write.mode(mode).partitionBy("predicate").parquet(path))
 
 
@@ -162,6 +162,4 @@ def limit_trips(tt: Timetable, n: int) -> Timetable:
         return tt
     kept = tt.trips.filter(F.col("trip_id").isNotNull()).orderBy("trip_id").limit(n)
     keys = kept.select("trip_id")
-    # The kept set has at most n rows; broadcast it only when that bound is small.
-    keys_side = F.broadcast(keys) if n <= 1_000_000 else keys
-    return Timetable(tt.stops, tt.routes, kept, tt.stop_times.join(keys_side, "trip_id", "left_semi"))
+    return Timetable(tt.stops, tt.routes, kept, tt.stop_times.join(keys, "trip_id", "left_semi"))

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SETTING = "tripgraph.input.partitions"
 
-def spread(df: DataFrame, keys: list[str], minimum: int | None = None) -> DataFrame:
-    """Round-robin rows over ``minimum`` partitions (default: the session's parallelism) when the
-    scan yields fewer splits than that.
 
-    A table written as one large row group is read by one task, which then parses every
-    row alone. Large inputs arrive in many splits and pass through untouched, so this adds
-    a shuffle only where the input is small enough for it to be cheap. Rows are hashed on
-    ``keys`` (a unique key spreads evenly); unlike a round-robin repartition this needs no
-    local sort to stay deterministic when a task is retried.
+def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash rows on ``keys`` over ``partitions`` partitions; without a number, leave them as they are.
+
+    A table written as one large row group is read by one task, which then parses every row alone.
+    Whoever knows that an input is like that can set ``tripgraph.input.partitions`` in the session;
+    by default nothing is shuffled. A unique key spreads evenly, and unlike a round-robin
+    repartition this needs no local sort to stay the same when a task is retried.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
+    partitions = partitions or int(df.sparkSession.conf.get(SETTING, "0"))
+    return df.repartition(partitions, *keys) if partitions else df

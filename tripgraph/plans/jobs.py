@@ -114,7 +114,7 @@ def capture_window_split(spark: SparkSession, data_dir: str, size: int = 1000) -
 
 def write_capture_window_split(spark: SparkSession, data_dir: str, out_dir: str, size: int = 1000) -> None:
     """One fact folder per window (``window=000``, ...) plus ``malformed`` for every other line."""
-    facts = capture_window_split(spark, data_dir, size).withColumn("window", F.lpad(F.col("window_no").cast("string"), 3, "0"))
+    facts = capture_window_split(spark, data_dir, size).withColumn("window", F.format_string("%03d", "window_no"))
     export.write_partitioned_lines(facts, f"{out_dir}/facts", "window", "fact", ["seq"])
     lines = capture_lines(spark, data_dir)
     untimed = lines.filter(~F.col("line").rlike(capture.TIMED_LINE))
@@ -134,14 +134,14 @@ def time_window_fact_export(spark: SparkSession, data_dir: str, seconds: int = 6
 def write_time_window_facts(spark: SparkSession, data_dir: str, out_dir: str, seconds: int = 60) -> None:
     """One fact folder per tumbling time window (``window=000``, ...), facts in input order."""
     facts = time_window_fact_export(spark, data_dir, seconds).withColumn(
-        "window", F.lpad(F.col("window_no").cast("string"), 3, "0"))
+        "window", F.format_string("%03d", "window_no"))
     export.write_partitioned_lines(facts, out_dir, "window", "fact", ["seq"])
 
 
 def rate_window_ids(spark: SparkSession, data_dir: str, seconds: float = 3, delay: float = 1) -> DataFrame:
     """Window ids a replay at one event per `delay` seconds would fill for windows of `seconds`."""
     timed = capture_events(spark, data_dir).filter(F.col("ts").isNotNull())
-    return win.rate_windows(timed, seconds, delay).select("seq", "window_id")
+    return win.rate_windows(timed.select("seq"), seconds, delay).select("seq", "window_id")
 
 
 def anchored_window_ids(spark: SparkSession, data_dir: str, seconds: float = 60) -> DataFrame:

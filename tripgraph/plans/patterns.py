@@ -29,11 +29,13 @@ def match(triples: DataFrame, s: str | None, p: str | None, o: str | None, graph
     """Rows of ``triples`` matching the pattern; variables become columns named without ``?``.
 
     ``None`` is an anonymous variable. Variables bind lexical forms; compare integers with
-    ``functions.terms.object_number(col)``. ``graph`` keeps only rows of that named graph
-    when the input has a ``graph`` column.
+    ``functions.terms.object_number(col)``. ``graph`` keeps only rows of that named graph, by
+    way of the input's ``graph`` column; without such a column it is an error.
     """
     df = triples
-    if graph is not None and "graph" in df.columns:
+    if graph is not None:
+        if "graph" not in df.columns:
+            raise ValueError(f"the triples have no column that names their graph, so {graph!r} can't be told apart")
         df = df.filter(F.col("graph") == graph)
     cols = [F.col(WINDOW)] if WINDOW in df.columns else []
     seen: dict[str, str] = {}

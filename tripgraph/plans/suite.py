@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph import vocab
+from tripgraph.functions import terms
 from tripgraph.operators.ordering import rank_within
 
 NS = vocab.DEFAULT_NS
@@ -224,7 +225,7 @@ def service_day_seconds(arrival: Column, planned: Column, zone: str) -> Column:
     one whose midnight puts the arrival closest to ``planned`` wins, ties to the earlier.
     Dates are taken from raw microseconds, so the session's time zone plays no part.
     """
-    local_wall = F.from_utc_timestamp(F.timestamp_seconds(arrival), zone)
+    local_wall = F.from_utc_timestamp(terms.epoch_seconds(arrival), zone)
     local_day = F.date_from_unix_date(F.floor(F.unix_micros(local_wall) / F.lit(_DAY_MICROS)).cast("int"))
     mids = [_local_midnight(F.date_add(local_day, k), zone) for k in (-1, 0, 1)]
     errs = [F.abs(arrival - m - planned) for m in mids]
@@ -246,21 +247,25 @@ def late_arrivals_service_day(wt: DataFrame, profile: DataFrame, ns: str = NS, z
     )
 
 
-def transfer_opportunities(wt: DataFrame, profile: DataFrame, ns: str = NS, max_gap: int = 500) -> DataFrame:
+def transfer_opportunities(wt: DataFrame, profile: DataFrame, ns: str = NS, max_gap: int = 500,
+                           splits: int = 8) -> DataFrame:
     """Ordered pairs of arrivals of different stop times at one named stop with ``0 < a2 - a1 < max_gap``.
 
     A band join: each arrival falls in bucket ``value div max_gap``; the earlier side is
-    offered to its own and the next bucket, so each qualifying pair meets exactly once
-    and a busy stop compares only neighbouring buckets, not all of its arrivals.
+    offered to its own and the next bucket, so each qualifying pair meets exactly once.
+    Arrivals of one window mostly share a bucket, so a busy stop's are also dealt over
+    ``splits`` parts: each earlier side is in one, each later side is offered to all.
     """
     x = _window_arrivals(wt, ns).join(
         profile.select(F.col("stoptime").alias("s"), "stop", "stop_name"), "s", "inner")
     bucket = F.floor(F.col("arrival") / F.lit(max_gap)).cast("long")
     left = x.select("window_start", "stop", "stop_name", F.col("s").alias("s1"), F.col("arrival").alias("arrival1"),
+                    F.pmod(F.xxhash64("s", "arrival"), F.lit(splits)).alias("part"),
                     F.explode(F.array(bucket, bucket + 1)).alias("b"))
     right = x.select(F.col("window_start").alias("w2"), F.col("stop").alias("stop2"), F.col("s").alias("s2"),
-                     F.col("arrival").alias("arrival2"), bucket.alias("b2"))
-    cond = ((left.window_start == right.w2) & (left.stop == right.stop2) & (left.b == right.b2)
+                     F.col("arrival").alias("arrival2"), bucket.alias("b2"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))).alias("part2"))
+    cond = ((left.window_start == right.w2) & (left.stop == right.stop2) & (left.b == right.b2) & (left.part == right.part2)
             & (left.s1 != right.s2) & (right.arrival2 - left.arrival1 > 0)
             & (right.arrival2 - left.arrival1 < max_gap))
     return left.join(right, cond, "inner").select("window_start", "stop_name", "arrival1", "arrival2")

@@ -49,12 +49,13 @@ def read_capture_text(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "capture_file", "line")
 
 
-# A valid line: three non-empty fields, optionally led by epoch seconds (at most 12 integer
-# digits, i.e. before year 33658, so microseconds fit a long). One regex decides validity,
+# Epoch seconds that a timestamp can hold, with any fraction.
+_TIME = r"(?=[0-9])" + terms.up_to(terms.LAST_SECOND) + r"(?:\.[0-9]+)?"
+# A valid line: three non-empty fields, optionally led by epoch seconds. One regex decides validity,
 # so filtering never re-splits the line.
-VALID_LINE = r"^(?:[0-9]{1,12}(?:\.[0-9]+)? )?[^ ]+ [^ ]+ [^ ]+$"
+VALID_LINE = r"^(?:" + _TIME + r" )?[^ ]+ [^ ]+ [^ ]+\z"
 # A valid line that carries its time (four fields).
-TIMED_LINE = r"^[0-9]{1,12}(?:\.[0-9]+)? [^ ]+ [^ ]+ [^ ]+$"
+TIMED_LINE = "^" + _TIME + r" [^ ]+ [^ ]+ [^ ]+\z"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line").rlike(VALID_LINE), F.lit(None).cast("string"))
         .when(~n.isin(3, 4), F.lit(REASON_FIELD_COUNT))
-        .when((n == 4) & ~F.get(fields, 0).rlike(r"^[0-9]{1,12}(\.[0-9]+)?$"), F.lit(REASON_BAD_TIME))
+        .when((n == 4) & ~F.get(fields, 0).rlike("^" + _TIME + r"\z"), F.lit(REASON_BAD_TIME))
         .otherwise(F.lit(REASON_EMPTY_FIELD))
     )
     return lines.withColumn("reason", reason)

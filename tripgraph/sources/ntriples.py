@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tripgraph import vocab
 
 # <subject> <predicate> object .   where object is <iri>, "literal", "literal"^^<type> or "literal"@lang
-NT_LINE = r'^\s*<([^>]*)>\s+<([^>]*)>\s+(<[^>]*>|"(?:[^"\\]|\\.)*"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?)\s*\.\s*$'
-_LITERAL = r'^"((?:[^"\\]|\\.)*)"(?:\^\^<([^>]*)>|@[A-Za-z0-9-]+)?$'
+NT_LINE = r'^\s*<([^>]*)>\s+<([^>]*)>\s+(<[^>]*>|"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?)\s*\.\s*$'
+_LITERAL = r'^"([^"\\]*+(?:\\.[^"\\]*+)*+)"(?:\^\^<([^>]*)>|@[A-Za-z0-9-]+)?$'
 
 
 def parse_ntriples(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -49,7 +49,7 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Turtle and RDF/XML as written by sinks.export
 
-_OBJECT = r'(?:<[^>]*>|"(?:[^"\\]|\\.)*"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?)'
+_OBJECT = r'(?:<[^>]*>|"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?)'
 _PAIR = r"<[^>]*> " + _OBJECT
 
 

@@ -55,7 +55,7 @@ def _answer_set_rows(asp: DataFrame) -> DataFrame:
     body = asp.filter(F.col("line").isNotNull() & ~F.col("line").startswith("%")).select(
         "path", "line_no", "run", "engine", "query", "line")
     numbered = dense_index(body, ["path", "line_no"], "k")
-    answers = numbered.filter(F.col("line") == "ANSWER")
+    answers = numbered.filter(F.col("line").startswith("ANSWER"))
     ranked = dense_index(answers.select("path", "line_no", "run", "engine", "query", "k"), ["path", "line_no"], "a")
     first = ranked.groupBy("path").agg(F.min("a").alias("a0"))
     following = numbered.select("path", F.col("k").alias("next_k"), F.col("line").alias("facts"))

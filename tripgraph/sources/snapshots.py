@@ -72,7 +72,7 @@ def delay_events(snapshots: DataFrame, ns: str = vocab.DEFAULT_NS) -> DataFrame:
     delay = F.col("u.arrival.delay").cast("long")
     return updates.select(
         "snapshot_id",
-        F.coalesce(F.timestamp_seconds("header_ts"), F.col("fetched_at")).alias("ts"),
+        F.coalesce(terms.epoch_seconds("header_ts"), F.col("fetched_at")).alias("ts"),
         terms.stoptime_iri(ns, "trip_id", F.col("u.stop_sequence")).alias("s"),
         F.lit(ns + vocab.HAS_DELAY).alias("p"),
         delay.cast("string").alias("o"),
@@ -90,7 +90,7 @@ def arrival_events(snapshots: DataFrame, ns: str = vocab.DEFAULT_NS) -> DataFram
     )
     return v.select(
         "snapshot_id",
-        F.timestamp_seconds(F.col("v.timestamp")).alias("ts"),
+        terms.epoch_seconds("v.timestamp").alias("ts"),
         terms.stoptime_iri(ns, F.col("v.trip.trip_id"), F.col("v.current_stop_sequence")).alias("s"),
         F.lit(ns + vocab.HAS_ARRIVED).alias("p"),
         F.col("v.timestamp").cast("string").alias("o"),

@@ -36,7 +36,7 @@ STOP_TIMES_SCHEMA = _text_schema("trip_id", "arrival_time", "departure_time", "s
 SCHEMAS = {"stops": STOPS_SCHEMA, "routes": ROUTES_SCHEMA, "trips": TRIPS_SCHEMA, "stop_times": STOP_TIMES_SCHEMA}
 
 # Integer text as GTFS writes sequences: optional minus and ASCII digits (range checked by try_cast).
-SEQUENCE_PATTERN = r"^-?[0-9]+$"
+SEQUENCE_PATTERN = r"^-?[0-9]+\z"
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tripgraph import vocab
 from tripgraph.operators import graph as gr
 from tripgraph.operators.windows import window_triples
 from tripgraph.plans import suite
+from tripgraph.session import scratch
 from tripgraph.sources import timetable
 
 NS = vocab.DEFAULT_NS
@@ -81,7 +83,10 @@ WINDOWED_QUERIES: dict[str, WindowedQuery] = {
 }
 
 
-def get_query(name: str) -> WindowedQuery:
+def get_query(name: str | WindowedQuery) -> WindowedQuery:
+    """A built-in query by its name; a query of the user's own is returned as it is."""
+    if isinstance(name, WindowedQuery):
+        return name
     try:
         return WINDOWED_QUERIES[name]
     except KeyError:
@@ -102,11 +107,21 @@ def static_table(kind: str | None, tt: timetable.Timetable | None, ns: str = NS)
 
 
 def closed_window_triples(events: DataFrame, seconds: int, predicates: tuple[str, ...], watermark: str,
-                          ns: str = NS) -> DataFrame:
-    """Distinct ``(window_start, s, p, o)`` per closed window of a stream of events."""
+                          ns: str = NS, partitions: int | None = None) -> DataFrame:
+    """Distinct ``(window_start, s, p, o)`` per closed window of a stream of events.
+
+    With the number of the topic's ``partitions``, each has a watermark of its own and a window
+    closes when the slowest has passed it. Times never decrease in a partition, so none of its
+    messages is late then, however far it lags behind. Each partition is read on its own.
+    """
     relevant = events.filter(F.col("p").isin([ns + p for p in predicates]) & (F.col("o_kind") == "integer"))
+    if partitions is None:
+        marked = relevant.withWatermark("ts", watermark)
+    else:
+        marked = reduce(DataFrame.unionByName, [
+            relevant.filter(F.col("partition") == n).withWatermark("ts", watermark) for n in range(partitions)])
     return (
-        relevant.withWatermark("ts", watermark)
+        marked
         # o_kind and o_num follow from o; keeping them as keys leaves only a count in state.
         .groupBy(F.window("ts", f"{seconds} seconds").alias("window"), "s", "p", "o", "o_kind", "o_num")
         .agg(F.count(F.lit(1)).alias("_reports"))
@@ -118,13 +133,16 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def run_windowed(spark: SparkSession, name: str, events: DataFrame, out_dir: str, checkpoint: str,
+def run_windowed(spark: SparkSession, name: str | WindowedQuery, events: DataFrame, out_dir: str, checkpoint: str,
                  tt: timetable.Timetable | None = None, watermark: str = "10 minutes",
-                 trigger: dict | None = None, ns: str = NS, partition_results: bool = True) -> StreamingQuery:
-    """Start query ``name`` over a stream of events; results land in ``<out_dir>/results``.
+                 trigger: dict | None = None, ns: str = NS, partition_results: bool = True,
+                 partitions: int | None = None) -> StreamingQuery:
+    """Start a query, built-in by ``name`` or the user's own, over a stream of events; results land in ``<out_dir>/results``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: ``availableNow``).
     Results are partitioned by the day of their window start within each batch folder.
+    Messages of a partition that lags more than ``watermark`` behind the others are lost unless
+    ``partitions`` says how many the topic has (see ``closed_window_triples``).
     """
     q = get_query(name)
     static_path = f"{out_dir}/static"
@@ -137,18 +155,19 @@ def run_windowed(spark: SparkSession, name: str, events: DataFrame, out_dir: str
         closed = batch.agg(F.max("window_start")).first()[0]
         if closed is not None:
             static = spark.read.parquet(static_path) if q.static else None
-            result = q.apply(batch, static)
-            writer = result.withColumn("window_day", F.to_date("window_start")).write.mode("overwrite")
-            if partition_results:
-                writer = writer.partitionBy("window_day")
-            writer.parquet(_batch_path(f"{out_dir}/results", batch_id))
+            with scratch():  # intermediate tables of a micro-batch go with it
+                result = q.apply(batch, static)
+                writer = result.withColumn("window_day", F.to_date("window_start")).write.mode("overwrite")
+                if partition_results:
+                    writer = writer.partitionBy("window_day")
+                writer.parquet(_batch_path(f"{out_dir}/results", batch_id))
             spark.createDataFrame([(closed,)], "closed_through timestamp").write.mode("overwrite").parquet(
                 _batch_path(f"{out_dir}/progress", batch_id))
         batch.unpersist()
 
-    stream = closed_window_triples(events, q.seconds, q.predicates, watermark, ns)
+    stream = closed_window_triples(events, q.seconds, q.predicates, watermark, ns, partitions)
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch).queryName(f"{name}-{abs(hash(out_dir)) % 10**8}"))
+              .foreachBatch(write_batch).queryName(f"{name if isinstance(name, str) else q.fn.__name__}-{abs(hash(out_dir)) % 10**8}"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -176,7 +195,7 @@ def stream_results(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return res.drop("batch_id", "window_day")
 
 
-def finish_bounded(spark: SparkSession, name: str, batch_events: DataFrame, out_dir: str,
+def finish_bounded(spark: SparkSession, name: str | WindowedQuery, batch_events: DataFrame, out_dir: str,
                    tt: timetable.Timetable | None = None, ns: str = NS) -> DataFrame:
     """Final result of a bounded replay: closed windows from the stream, open ones computed in batch."""
     q = get_query(name)
