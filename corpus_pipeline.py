@@ -23,7 +23,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of the corpus in ``data_dir`` after all stages."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = queries.documents(spark, data_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

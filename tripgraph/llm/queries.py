@@ -16,9 +16,15 @@ PADDING = 50256  # the first id that the vocabulary leaves free
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # Texts are long: Spark's 10,000 rows in an Arrow batch would take much memory on either side.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "documents")
+
+
 def vocabulary(folder: str | None = None) -> bytes:
     """The rank file of the vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return tokens.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
@@ -26,18 +32,18 @@ def vocabulary(folder: str | None = None) -> bytes:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    return tokens.encode_texts(_table(spark, data_dir, "documents"), vocabulary(),
+    return tokens.encode_texts(documents(spark, data_dir), vocabulary(),
                                ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur more than once."""
-    return repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' tokens in rows of 2,048 ids for training."""
-    return packing.pack_tokens(_table(spark, data_dir, "documents"), vocabulary(), padding=PADDING)
+    return packing.pack_tokens(documents(spark, data_dir), vocabulary(), padding=PADDING)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
-    sized = materialize(_table(spark, data_dir, "documents").select(
+    sized = materialize(documents(spark, data_dir).select(
         "doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
     taken = mixing.copies_to_take(sized, mixing.source_targets(sized))
     return taken.select("doc_id", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), "target",
@@ -66,18 +72,18 @@ def _chain(docs: DataFrame, spark: SparkSession, data_dir: str) -> toxicity.Chai
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores and verdict of every document, by classifiers trained on the labels."""
-    docs = _table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     return toxicity.score_documents(docs, _chain(docs, spark, data_dir), keep=["doc_id"])
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most two bits."""
-    return simhash.group_near_copies(_table(spark, data_dir, "documents"))
+    return simhash.group_near_copies(documents(spark, data_dir))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of near-equal bytes; the slot maps are stored below the checkpoint folder."""
-    placed = sharding.shard_by_bytes(_table(spark, data_dir, "documents"), maps=scratch_path(spark, "slot-maps"))
+    placed = sharding.shard_by_bytes(documents(spark, data_dir), maps=scratch_path(spark, "slot-maps"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 

@@ -38,7 +38,7 @@ _GRAM = 32  # bytes of a gram that may be an anchor, or a quarter of a string if
 _PIECE_GRAM = 8
 _CROWD = 200  # stretches of one anchor that a suffix array takes
 _SLICE = 16  # starts of strings that are told apart together where an anchor has more
-_BLOCK = 4 << 20  # bytes of text in one suffix array
+_BLOCK = 1 << 20  # bytes of text in one suffix array
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     span, least = 1, values

@@ -32,7 +32,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 # before an ASCII character come apart from the punctuation behind them, so that chunks repeat more.
 _CHUNK = re.compile(f" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[\0-@\\[-`{{-\x7f]|\\Z)"
                     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_REMEMBERED = 500_000  # chunks a task keeps before it starts afresh: about 100 MB
+_REMEMBERED = 250_000  # chunks a task keeps before it starts afresh: about 50 MB
 
 OUTPUTS = {
     "ids": pa.list_(pa.int32()),
@@ -188,7 +188,7 @@ def _output(bpe: ByteBpe, name: str, text: str, ids: np.ndarray):
     return bpe.offsets(text, ids)[name == "ends"] if len(ids) else ids
 
 
-def by_size(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts have about ``most`` bytes together, so that memory stays
     bounded where texts are long. A longer text comes alone."""
     sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
