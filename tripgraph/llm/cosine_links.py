@@ -60,11 +60,14 @@ class CapFilters:
 
 
 def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``id`` whose ``vector`` has a cosine of at least ``least``, each once.
-
-    ``vectors`` are usable and differ from each other. Filters that many vectors share are compared
-    block by block in several tasks. A pair counts at its first common filter only, so pairs that meet
-    often are not sent around.
+    """What links every ``id`` whose ``vector`` has a cosine of at least ``least`` with another's.
+
+    ``vectors`` are usable, differ from each other, and stand for so many ``copies``. Filters that many
+    vectors share are compared block by block in several tasks. Each comparison returns one row for a
+    vector that it links: ``others``, the copies of the vectors linked to it there, and ``root``, an id
+    that all vectors joined by these links have in common. So many vectors that are all alike don't
+    become all their pairs. A pair counts at its first common filter only, so the sum of ``others`` is
+    exact.
     """
 
     def to_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +88,13 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                     row, number = row[order], number[order]
                     all_of_row = np.split(number, np.flatnonzero(np.diff(row)) + 1)
                     yield pa.RecordBatch.from_arrays(
-                        [some.column("id"), some.column("vector"), pa.array(all_of_row, pa.list_(pa.int32()))],
-                        names=["id", "vector", "filters"])
+                        [some.column("id"), some.column("copies"), some.column("vector"),
+                         pa.array(all_of_row, pa.list_(pa.int32()))],
+                        names=["id", "copies", "vector", "filters"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    listed = materialize(vectors.select("id", "vector").mapInArrow(
-        to_filters, f"id bigint, vector {kind}, filters array<int>"), "filters")
+    listed = materialize(vectors.select("id", "copies", "vector").mapInArrow(
+        to_filters, f"id bigint, copies bigint, vector {kind}, filters array<int>"), "filters")
     met = listed.select("id", F.size("vector").alias("size"), F.explode("filters").alias("filter"))
     blocks = met.groupBy("size", "filter").agg(F.count("*").alias("n")).filter("n > 1").select(
         "size", "filter", F.ceil(F.col("n") / _TOGETHER).cast("int").alias("blocks"))
@@ -100,7 +104,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "id", "own", F.struct("size", "filter", F.least("own", "other").alias("low"),
                               F.greatest("own", "other").alias("high")).alias("meeting"))
-    placed = meetings.join(listed, "id").select("meeting", "own", "id", "vector", "filters")
+    placed = meetings.join(listed, "id").select(
+        "meeting", "own", "id", "copies", "vector", "filters")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _meetings(batches):
@@ -116,10 +121,27 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             a, b = a[once], b[once]
             if len(a):
                 a, b = _first_meetings(a, b, group.column("filters"), meeting["filter"])
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))],
-                                                 names=["a", "b"])
+                copies = group.column("copies").to_numpy()
+                others = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+                linked = np.flatnonzero(others)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[linked]), pa.array(others[linked].astype(np.int64)),
+                     pa.array(ids[_roots(a, b, len(ids))[linked]])], names=["id", "others", "root"])
+
+    return placed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+        compare, "id bigint, others bigint, root bigint")
+
 
-    return placed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a bigint, b bigint")
+def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` rows, the first row that the links between ``a`` and ``b`` reach from it."""
+    root, before = np.arange(size), None
+    while not np.array_equal(root, before):
+        before, low = root, np.minimum(root[a], root[b])
+        root = root.copy()
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+    return root
 
 
 def _first_meetings(a: np.ndarray, b: np.ndarray, filters: pa.Array, here: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,10 +194,8 @@ def link_embeddings(rows: DataFrame, least: float = 0.9, identity: str = "vec_id
     merged = materialize(marked.filter("vector is not null").groupBy("vector").agg(
         F.min("own").alias("id"), F.count("*").alias("copies")), "vectors")
     links = materialize(linked_vectors(merged, least), "links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(merged.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(
-        F.sum("copies").alias("others")).withColumnRenamed("a", "id")
-    roots = connected_components(links).withColumnRenamed("node", "id")
+    others = links.groupBy("id").agg(F.sum("others").alias("others"))
+    roots = connected_components(links.select("id", "root")).withColumnRenamed("node", "id")
     classes = merged.join(others, "id", "left").join(roots, "id", "left").select(
         "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "id").alias("component_id"))
