@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from tripgraph.operators.windows import window_triples
 from tripgraph.sources import messages, timetable
-from tripgraph.streaming import ingest, runner
+from tripgraph.streaming import ingest, jobs, runner
 
 
 def _split_topic(spark, src_dir, out_dir, parts=4):
@@ -124,3 +124,12 @@ def test_continuous_trigger_emits_closed_windows_once(spark, scratch):
 def test_unknown_query_name_is_an_error():
     with pytest.raises(ValueError):
         runner.get_query("no_such_query")
+
+
+def test_tables_of_several_part_files(spark, scratch):
+    src = oracle.data_dir("sf0.001")
+    for table in ("triple_messages", "rt_snapshots"):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (jobs.message_stream_ingest, jobs.snapshot_capture_stream, jobs.stream_delay_report_count):
+        got, want = (oracle.rows_of_spark(job(spark, folder)) for folder in (scratch, src))
+        assert got and got == want

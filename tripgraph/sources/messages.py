@@ -7,8 +7,9 @@ and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripgraph.functions import terms
 
@@ -16,23 +17,31 @@ MESSAGE_DDL = "topic string, partition int, offset bigint, received_at timestamp
 EVENT_COLUMNS = ["partition", "offset", "ts", "s", "p", "o", "o_kind", "o_num"]
 
 
+def read_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str,
+               file_glob: str | None = None) -> DataFrame:
+    """Parquet files in ``path``; a table named by ``file_glob`` can be a file in it or a folder of part files."""
+    if not file_glob:
+        return reader.parquet(path)
+    table = spark._jvm.org.apache.hadoop.fs.Path(path, file_glob)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(table) and fs.getFileStatus(table).isDirectory():
+        return reader.parquet(f"{path}/{file_glob}")
+    # A stream can't be pointed at a single file.
+    return reader.option("pathGlobFilter", file_glob).parquet(path)
+
+
 def read_messages(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
     """Messages stored as Parquet (batch)."""
-    reader = spark.read.schema(MESSAGE_DDL)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    return read_files(spark, spark.read.schema(MESSAGE_DDL), path, file_glob)
 
 
 def read_message_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages as a stream from a folder of Parquet files; new files are picked up as they land."""
     reader = spark.readStream.schema(MESSAGE_DDL)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return read_files(spark, reader, path, file_glob)
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

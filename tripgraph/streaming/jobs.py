@@ -43,7 +43,7 @@ def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay and arrival events of every snapshot, appended as snapshots arrive."""
     out = scratch_path(spark, "snapshot-ingest")
-    stream = spark.readStream.schema(snapshots.SNAPSHOT_SCHEMA).option("pathGlobFilter", SNAPSHOT_FILE).parquet(data_dir)
+    stream = messages.read_files(spark, spark.readStream.schema(snapshots.SNAPSHOT_SCHEMA), data_dir, SNAPSHOT_FILE)
     q = ingest.run_snapshot_ingest(stream, out, f"{out}/_checkpoint")
     q.awaitTermination()
     return ingest.read_appended(spark, f"{out}/events", SNAPSHOT_EVENT_DDL)
