@@ -14,7 +14,7 @@ from tripgraph.plans import jobs, patterns, suite
 from tripgraph.session import checkpoint_root, materialize, scratch as scratch_tables
 from tripgraph.sinks import export
 from tripgraph.sources import capture, messages, ntriples
-from tripgraph.streaming import runner
+from tripgraph.streaming import ingest, jobs as stream_jobs, runner
 
 NS = runner.NS
 
@@ -102,3 +102,18 @@ def test_own_query_over_a_lagging_partition(spark, scratch):
     got = oracle.rows_of_spark(runner.finish_bounded(spark, count, events, scratch + "/out"))
     assert got == oracle.rows_of_spark(count.apply(window_triples(events, 60, [NS + "hasDelay"]), None))
     assert runner.closed_through(spark, scratch + "/out") is not None
+
+
+def test_lagging_partitions_are_found(spark, scratch):
+    """Partition 5 is two hours behind; by default none of its made-up messages is lost."""
+    start, topic = datetime(2026, 1, 12, 6), scratch + "/data/triple_messages.parquet"
+    for step in range(4):
+        rows = [("t", p, step * 10 + i, start + timedelta(hours=step - 2 * (p == 5), minutes=i), None,
+                 f'["{NS}stoptime/{p}_{i}","{NS}hasDelay","{step}"]') for p in (2, 5) for i in range(10)]
+        spark.createDataFrame(rows, messages.MESSAGE_DDL).coalesce(1).write.mode("append").parquet(topic)
+    name = "delay_report_count"
+    got = stream_jobs.run_bounded(spark, scratch + "/data", name, max_files_per_trigger=1)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(stream_jobs.batch_equivalent(spark, scratch + "/data", name))
+    stream = messages.decode_messages(messages.read_message_stream(spark, topic, max_files_per_trigger=1))
+    ingest.run_event_dedup(stream, scratch + "/first", scratch + "/ckpt").awaitTermination()
+    assert spark.read.parquet(scratch + "/first/events").count() == 80

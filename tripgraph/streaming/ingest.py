@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripgraph import vocab
 from tripgraph.sources import messages, snapshots
+from tripgraph.streaming import runner
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -46,9 +47,13 @@ def run_snapshot_ingest(snaps: DataFrame, out_dir: str, checkpoint: str, trigger
 
 
 def run_event_dedup(events: DataFrame, out_dir: str, checkpoint: str, watermark: str = "10 minutes",
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep the first report of each ``(s, p, o)`` seen within the watermark; append to ``<out_dir>/events``."""
-    first = events.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["s", "p", "o"])
+                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Keep the first report of each ``(s, p, o)`` seen within the watermark; append to ``<out_dir>/events``.
+
+    ``partitions`` says how many the topic has; without it, they are looked up (see ``runner.topic_partitions``).
+    """
+    partitions = partitions or runner.topic_partitions(events, out_dir)
+    first = runner.with_watermarks(events, watermark, partitions).dropDuplicatesWithinWatermark(["s", "p", "o"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")

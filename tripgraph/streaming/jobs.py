@@ -52,7 +52,8 @@ def snapshot_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
     """First report of each triple on the live stream (repeats within the watermark dropped)."""
     out = scratch_path(spark, "event-dedup")
-    q = ingest.run_event_dedup(_message_events_stream(spark, data_dir), out, f"{out}/_checkpoint", watermark)
+    # All files are read in one micro-batch, in which nothing is late.
+    q = ingest.run_event_dedup(_message_events_stream(spark, data_dir), out, f"{out}/_checkpoint", watermark, partitions=1)
     q.awaitTermination()
     return ingest.read_appended(spark, f"{out}/events", EVENT_DDL)
 
@@ -63,8 +64,12 @@ def run_bounded(spark: SparkSession, data_dir: str, name: str, watermark: str =
     q = runner.get_query(name)
     tt = timetable.read_timetable(spark, data_dir) if q.static else None
     out = scratch_path(spark, f"stream-{name}")
+    partitions = 1  # without a limit all files are read in one micro-batch, in which nothing is late
+    if max_files_per_trigger:
+        found = runner.relevant_events(_message_events_batch(spark, data_dir), q.predicates).select("partition").distinct()
+        partitions = sorted(row[0] for row in found.collect()) or 1
     sq = runner.run_windowed(spark, name, _message_events_stream(spark, data_dir, max_files_per_trigger),
-                             out, f"{out}/_checkpoint", tt, watermark)
+                             out, f"{out}/_checkpoint", tt, watermark, partitions=partitions)
     sq.awaitTermination()
     return runner.finish_bounded(spark, name, _message_events_batch(spark, data_dir), out, tt)
 

@@ -33,7 +33,7 @@ from tripgraph import vocab
 from tripgraph.operators import graph as gr
 from tripgraph.operators.windows import window_triples
 from tripgraph.plans import suite
-from tripgraph.session import scratch
+from tripgraph.session import scratch, scratch_path
 from tripgraph.sources import timetable
 
 NS = vocab.DEFAULT_NS
@@ -106,20 +106,49 @@ def static_table(kind: str | None, tt: timetable.Timetable | None, ns: str = NS)
     return suite.stop_time_profile(gr.stop_time_index(tt.stop_times, ns), gr.named_stops(tt.stops, ns))
 
 
+def relevant_events(events: DataFrame, predicates: tuple[str, ...], ns: str = NS) -> DataFrame:
+    return events.filter(F.col("p").isin([ns + p for p in predicates]) & (F.col("o_kind") == "integer"))
+
+
+def topic_partitions(events: DataFrame, out_dir: str) -> list[int]:
+    """Partitions of a stream of events, found by one pass over what the topic holds now.
+
+    They are kept in ``<out_dir>/partitions``, as a restart has to go on with the same ones.
+    """
+    spark, path = events.sparkSession, f"{out_dir}/partitions"
+    known = _read_or_none(spark, path)
+    if known is not None:
+        return sorted(row[0] for row in known.collect())
+    found: set[int] = set()
+    (events.select("partition").writeStream.trigger(availableNow=True)
+     .option("checkpointLocation", scratch_path(spark, "topic-partitions"))
+     .foreachBatch(lambda batch, _: found.update(row[0] for row in batch.distinct().collect())).start().awaitTermination())
+    if not found:
+        raise ValueError("the topic holds no messages for this query yet; say how many partitions it has")
+    spark.createDataFrame([(n,) for n in sorted(found)], "partition int").write.parquet(path)
+    return sorted(found)
+
+
+def with_watermarks(events: DataFrame, watermark: str, partitions: int | list[int]) -> DataFrame:
+    """A stream of events in which each of the topic's ``partitions`` (their number, or a list) has its own watermark.
+
+    Spark goes by the slowest. Times never decrease in a partition, so none of its messages is late
+    then, however far it lags behind. Each partition is read on its own; the first one's reader also
+    takes those that aren't named, so 1 stands for a single watermark.
+    """
+    _, *others = range(partitions) if isinstance(partitions, int) else partitions
+    rest = events.filter(F.col("partition").isNull() | ~F.col("partition").isin(others)) if others else events
+    return reduce(DataFrame.unionByName, [part.withWatermark("ts", watermark) for part in (
+        rest, *(events.filter(F.col("partition") == n) for n in others))])
+
+
 def closed_window_triples(events: DataFrame, seconds: int, predicates: tuple[str, ...], watermark: str,
-                          ns: str = NS, partitions: int | None = None) -> DataFrame:
+                          ns: str = NS, partitions: int | list[int] = 1) -> DataFrame:
     """Distinct ``(window_start, s, p, o)`` per closed window of a stream of events.
 
-    With the number of the topic's ``partitions``, each has a watermark of its own and a window
-    closes when the slowest has passed it. Times never decrease in a partition, so none of its
-    messages is late then, however far it lags behind. Each partition is read on its own.
+    A window closes when the slowest of the topic's ``partitions`` has passed it (see ``with_watermarks``).
     """
-    relevant = events.filter(F.col("p").isin([ns + p for p in predicates]) & (F.col("o_kind") == "integer"))
-    if partitions is None:
-        marked = relevant.withWatermark("ts", watermark)
-    else:
-        marked = reduce(DataFrame.unionByName, [
-            relevant.filter(F.col("partition") == n).withWatermark("ts", watermark) for n in range(partitions)])
+    marked = with_watermarks(relevant_events(events, predicates, ns), watermark, partitions)
     return (
         marked
         # o_kind and o_num follow from o; keeping them as keys leaves only a count in state.
@@ -136,15 +165,17 @@ def _batch_path(root: str, batch_id: int) -> str:
 def run_windowed(spark: SparkSession, name: str | WindowedQuery, events: DataFrame, out_dir: str, checkpoint: str,
                  tt: timetable.Timetable | None = None, watermark: str = "10 minutes",
                  trigger: dict | None = None, ns: str = NS, partition_results: bool = True,
-                 partitions: int | None = None) -> StreamingQuery:
+                 partitions: int | list[int] | None = None) -> StreamingQuery:
     """Start a query, built-in by ``name`` or the user's own, over a stream of events; results land in ``<out_dir>/results``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: ``availableNow``).
     Results are partitioned by the day of their window start within each batch folder.
-    Messages of a partition that lags more than ``watermark`` behind the others are lost unless
-    ``partitions`` says how many the topic has (see ``closed_window_triples``).
+    No message is lost because its partition lags behind the others. ``partitions`` says how many the
+    topic has; without it, they are looked up first (see ``topic_partitions``), which takes a pass over
+    the topic and misses those that hold nothing for this query yet.
     """
     q = get_query(name)
+    partitions = partitions or topic_partitions(relevant_events(events, q.predicates, ns), out_dir)
     static_path = f"{out_dir}/static"
     static_df = static_table(q.static, tt, ns)
     if static_df is not None:
