@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import (cosine_links, main_text, mixing, neighbours, packing, repeats, sharding, simhash, tokens,
-                           toxicity)
+from tripgraph.llm import (cosine_links, exact_copies, main_text, mixing, neighbours, packing, repeats, sharding,
+                           simhash, tokens, toxicity, vector_codes)
+from tripgraph.llm.groups import with_group_totals
 from tripgraph.session import materialize, scratch_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -93,6 +94,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract_main_text(_table(spark, data_dir, "pages"))
 
 
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, of which the one with the largest id stays."""
+    docs = documents(spark, data_dir).select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return exact_copies.group_copies(docs, keep=["doc_id", "text_sha256"]).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings and how far they are from the originals, also by label."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(rows)
+    coded = vector_codes.encode_vectors(rows, books).select(
+        "vec_id", "code", "error", "label", books.digests("embedding").alias("codebooks_sha256"))
+    return with_group_totals(coded, F.col("label"), F.col("vec_id"), label_error=(F.sum("error"), F.sum)).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifiers don't find toxic."""
     return toxicity.drop_toxic(docs, _chain(docs, spark, data_dir))
