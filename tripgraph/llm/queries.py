@@ -14,6 +14,7 @@ from tripgraph.session import materialize, scratch_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PADDING = 50256  # the first id that the vocabulary leaves free
+PASSAGE = 250  # bytes of 50 words that have four letters and a space on average
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,8 +123,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that occur more than once; all documents stay."""
-    left = repeats.remove_repeats(docs).select(*docs.columns)
+    """Documents without passages of about 50 words or more that occur more than once; all documents stay."""
+    left = repeats.remove_repeats(docs, PASSAGE).select(*docs.columns)
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
