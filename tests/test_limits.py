@@ -116,4 +116,4 @@ def test_lagging_partitions_are_found(spark, scratch):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(stream_jobs.batch_equivalent(spark, scratch + "/data", name))
     stream = messages.decode_messages(messages.read_message_stream(spark, topic, max_files_per_trigger=1))
     ingest.run_event_dedup(stream, scratch + "/first", scratch + "/ckpt").awaitTermination()
-    assert spark.read.parquet(scratch + "/first/events").count() == 80
+    assert ingest.first_reports(spark, scratch + "/first").count() == 80

@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
+from tripgraph.operators import graph
 from tripgraph.operators.windows import window_triples
 from tripgraph.sources import messages, timetable
-from tripgraph.streaming import ingest, jobs, runner
+from tripgraph.streaming import current, ingest, jobs, runner
 
 
 def _split_topic(spark, src_dir, out_dir, parts=4):
@@ -84,6 +85,63 @@ def test_message_ingest_exactly_once_across_restart(spark, scratch):
     assert got == want
 
 
+def _keyed(spark, events, newest):
+    """The newest hasDelay report of each stop time, or the first report of each triple, in plain Python."""
+    best = {}
+    for r in events.collect():
+        if newest and not (r.p.endswith("hasDelay") and r.o_kind == "integer"):
+            continue
+        key, at = (r.s if newest else (r.s, r.p, r.o)), (r.ts, r.partition, r.offset)
+        if key not in best or (at > best[key][0]) == newest:
+            best[key] = (at, r.o_num)
+    return best
+
+
+@pytest.mark.parametrize("files_per_trigger, backwards", [(1, False), (1, True), (3, True)])
+def test_keyed_tables_do_not_depend_on_triggers_order_or_restarts(spark, scratch, files_per_trigger, backwards):
+    """Files that arrive newest first bring older reports late; they must not replace newer ones."""
+    paths = _split_topic(spark, oracle.data_dir("sf0.001"), os.path.join(scratch, "parts"))
+    topic = os.path.join(scratch, "topic")
+    lookup = graph.stop_lookup(timetable.read_timetable(spark, oracle.data_dir("sf0.001")).stop_times)
+    for upto in (2, 4):
+        _stage(paths[::-1] if backwards else paths, upto, topic)
+        stream = messages.decode_messages(messages.read_message_stream(spark, topic, max_files_per_trigger=files_per_trigger))
+        current.run_current_delays(stream, lookup, f"{scratch}/now", f"{scratch}/now-ckpt").awaitTermination()
+        ingest.run_event_dedup(stream, f"{scratch}/first", f"{scratch}/first-ckpt").awaitTermination()
+        events = messages.decode_messages(messages.read_messages(spark, topic))
+        now = {r.stoptime: (r.updated_at, r.delay) for r in current.current_delays(spark, f"{scratch}/now").collect()}
+        assert now == {s: (at[0], value) for s, (at, value) in _keyed(spark, events, True).items()}
+        first = {(r.s, r.p, r.o): ((r.ts, r.partition, r.offset), r.o_num) for r in ingest.first_reports(spark, f"{scratch}/first").collect()}
+        assert first == _keyed(spark, events, False)
+
+
+def test_replayed_batch_and_empty_topic(spark, scratch):
+    """A batch that ran before a failure but was not recorded runs again: the table stays the same."""
+    src = oracle.data_dir("sf0.001")
+    stream = lambda: messages.decode_messages(messages.read_message_stream(spark, src, "triple_messages.parquet"))
+    lookup = spark.createDataFrame([], "stoptime string, stop string")
+    assert current.current_delays(spark, scratch).count() == 0
+    current.run_current_delays(stream(), lookup, scratch, f"{scratch}/one").awaitTermination()
+    before = oracle.rows_of_spark(current.current_delays(spark, scratch))
+    current.run_current_delays(stream(), lookup, scratch, f"{scratch}/two").awaitTermination()
+    assert oracle.rows_of_spark(current.current_delays(spark, scratch)) == before and before
+
+
+def test_own_query_sees_every_triple_and_the_whole_graph(spark, capsys):
+    """Made up for the test: predicates by kind of object, with the number of routes in the timetable."""
+    def kinds(wt, graph):
+        return wt.groupBy("window_start", "o_kind").count().join(graph.filter(F.col("p").endswith("hasType")).agg(
+            F.count("*").alias("routes")).withColumn("o_kind", F.lit("string")), "o_kind", "left")
+
+    src = oracle.data_dir("sf0.001")
+    query = runner.WindowedQuery(3600, None, "graph", kinds, integers=False)
+    got = jobs.user_stream_query(spark, src, query, echo=3)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(jobs.batch_equivalent(spark, src, query))
+    assert {r.o_kind for r in got.collect()} == {"integer", "string"}
+    with pytest.raises(ValueError, match="no_such_query"):
+        jobs.user_stream_query(spark, src, "no_such_query")
+
+
 def test_message_validation_rejects_non_triples(spark):
     # Made-up message values covering each rejection reason.
     rows = [(0, 1, '["a","b","c"]'), (0, 2, ' [ "a" , "b\\n" , "c" ] '), (0, 3, '["a"]'), (0, 4, 'match error'),

@@ -8,11 +8,14 @@ that one row per stop time with ``inline``, so the triples are never shuffled ag
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph import vocab
 from tripgraph.functions import terms
+from tripgraph.session import materialize
 from tripgraph.sources.timetable import Timetable, valid_stop_times
 
 TRIPLE_DDL = "s string, p string, o string, o_kind string, o_num bigint"
@@ -23,20 +26,27 @@ def _newest(value: str) -> Column:
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("line_no")))
 
 
+def _oldest(value: str) -> Column:
+    """The value from the first row (smallest ``line_no``) among rows where it is not NULL."""
+    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("line_no")))
+
+
+_PROPERTIES = ["stop_id", "arrival_secs", "departure_secs"]
+
+
 def stop_time_index(stop_times: DataFrame, ns: str = vocab.DEFAULT_NS) -> DataFrame:
     """One row per stop time: ``stoptime, trip_id, trip, seq, stop_id, stop, arrival_secs, departure_secs``.
 
     Rows whose ``stop_sequence`` is not an integer are left out; for each property the
     newest row that gives a value wins.
     """
-    resolved = (
-        valid_stop_times(stop_times)
-        .groupBy("trip_id", "seq")
-        .agg(_newest("stop_id").alias("stop_id"),
-             _newest("arrival_secs").alias("arrival_secs"),
-             _newest("departure_secs").alias("departure_secs"))
-    )
+    return _with_iris(valid_stop_times(stop_times).groupBy("trip_id", "seq").agg(
+        *(_newest(c).alias(c) for c in _PROPERTIES)), ns)
+
+
+def _with_iris(resolved: DataFrame, ns: str, *extra: str) -> DataFrame:
     return resolved.select(
+        *extra,
         terms.stoptime_iri(ns, "trip_id", "seq").alias("stoptime"),
         "trip_id",
         terms.entity_iri(ns, vocab.TRIP, "trip_id").alias("trip"),
@@ -132,6 +142,24 @@ def graph_triples(tt: Timetable, ns: str = vocab.DEFAULT_NS) -> DataFrame:
     )
 
 
+def named_graphs(tt: Timetable, ns: str = vocab.DEFAULT_NS) -> DataFrame:
+    """Two editions of the timetable in one dataset: ``graph, s, p, o, o_kind, o_num``.
+
+    Graph ``<ns>`` is the current edition, in which the newest row of a repeated stop time wins; in graph
+    ``<ns>original`` the first one does. Both are resolved in one pass over the stop times.
+    """
+    both = valid_stop_times(tt.stop_times).groupBy("trip_id", "seq").agg(
+        *(_newest(c).alias(c) for c in _PROPERTIES), *(_oldest(c).alias(f"first_{c}") for c in _PROPERTIES))
+    editions = both.select("trip_id", "seq", F.inline(F.array(
+        F.struct(F.lit(ns).alias("graph"), *_PROPERTIES),
+        F.struct(F.lit(ns + vocab.ORIGINAL).alias("graph"), *(F.col(f"first_{c}").alias(c) for c in _PROPERTIES)))))
+    editions = materialize(_with_iris(editions, ns, "graph"), "editions")
+    unchanged = stop_triples(tt.stops, ns).unionByName(route_triples(tt.routes, ns)).unionByName(trip_triples(tt.trips, ns))
+    return reduce(DataFrame.unionByName, [
+        unchanged.unionByName(stop_time_triples(editions.filter(F.col("graph") == name), ns)).select(F.lit(name).alias("graph"), "*")
+        for name in (ns, ns + vocab.ORIGINAL)])
+
+
 def write_graph_table(triples: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store triples as Parquet partitioned by predicate local name (``predicate`` column)."""
     (triples.withColumn("predicate", terms.local_name("p"))

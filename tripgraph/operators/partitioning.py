@@ -1,8 +1,9 @@
-"""Input spreading for tables stored in too few splits to keep every core busy."""
+"""Input spreading for tables stored in too few splits to keep every core busy, and joins on very busy keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SETTING = "tripgraph.input.partitions"
 
@@ -17,3 +18,18 @@ def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> Dat
     """
     partitions = partitions or int(df.sparkSession.conf.get(SETTING, "0"))
     return df.repartition(partitions, *keys) if partitions else df
+
+
+def join_dealt(rows: DataFrame, known: DataFrame, keys: list[str], deal_by: str, parts: int = 64, share: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``known``, which has one row per key, where a key may have a large share of ``rows``.
+
+    Keys with more than one in ``share`` rows (so fewer than ``share`` keys, which are broadcast) are dealt
+    over ``parts`` tasks by the hash of ``deal_by``. ``rows`` is read several times: pass a stored table.
+    """
+    busy = rows.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > max(1, rows.count() // share)).select(
+        *keys, F.lit(parts).alias("_parts"))
+    busy = F.broadcast(busy)
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(busy, keys, "left").withColumn("_part", F.pmod(F.xxhash64(deal_by), n).cast("int")).drop("_parts")
+    offered = known.join(busy, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts")
+    return dealt.join(offered, [*keys, "_part"]).drop("_part")

@@ -17,9 +17,11 @@ from tripgraph.operators import events as ev
 from tripgraph.operators import graph as gr
 from tripgraph.operators import windows as win
 from tripgraph.operators.compare import agreement, compare_results
+from tripgraph.operators.nearest import nearest_place
 from tripgraph.operators.ordering import dense_index
 from tripgraph.operators.partitioning import spread
-from tripgraph.plans import suite
+from tripgraph.plans import journeys, patterns, query_suite, suite, visits
+from tripgraph.session import materialize, scratch_path
 from tripgraph.sinks import export
 from tripgraph.sources import capture, results, snapshots, timetable
 
@@ -342,6 +344,32 @@ def window_counts_with_empty(spark, data_dir, seconds: int = 60):
         "window_start", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
+# ---------------------------------------------------------------- visits and journeys
+
+def _planned_events(spark, data_dir):
+    events = capture_events(spark, data_dir, [NS + p for p in _BOTH])
+    return visits.planned_events(events, gr.stop_time_index(load_timetable(spark, data_dir).stop_times))
+
+
+def route_punctuality(spark, data_dir, tolerance: int = 1000):
+    """How punctual each route ran on each service day."""
+    tt = load_timetable(spark, data_dir)
+    routes = suite.stoptime_routes(gr.stop_time_index(tt.stop_times), tt.trips)
+    return visits.route_punctuality(visits.visits(_planned_events(spark, data_dir)), routes, tolerance)
+
+
+def delay_forecast_error(spark, data_dir):
+    """Each actual arrival with the last delay reported before it."""
+    planned = materialize(_planned_events(spark, data_dir), "planned-events")
+    return visits.forecast_errors(materialize(visits.visits(planned), "visits"), planned)
+
+
+def earliest_stop_arrivals(spark, data_dir, start: str = "1000", leaving: int = 28800):
+    """How early a rider who leaves stop `start` at `leaving` seconds into the day can be at every other stop."""
+    index = gr.stop_time_index(load_timetable(spark, data_dir).stop_times)
+    return journeys.earliest_arrivals(index, f"{NS}{vocab.STOP}/{start}", leaving)
+
+
 # ---------------------------------------------------------------- timetable graph
 
 def timetable_load_validate(spark, data_dir):
@@ -381,6 +409,12 @@ def timetable_trip_limit(spark, data_dir, n: int = 100):
     return gr.graph_triples(gr.limit_trips(load_timetable(spark, data_dir), n))
 
 
+def timetable_edition_diff(spark, data_dir):
+    """Triples that only one of the timetable's two editions holds, with the name of its graph."""
+    dataset = materialize(gr.named_graphs(load_timetable(spark, data_dir)), "dataset", partition_by="graph")
+    return patterns.graph_difference(dataset, NS, NS + vocab.ORIGINAL)
+
+
 def timetable_fact_export(spark, data_dir):
     """The graph as logic-program facts."""
     return export.timetable_facts(timetable_graph_build(spark, data_dir))
@@ -428,6 +462,13 @@ def snapshot_arrival_events(spark, data_dir):
     return snapshots.arrival_events(_snapshots(spark, data_dir))
 
 
+def vehicle_nearest_stop(spark, data_dir):
+    """The stop nearest to every reported vehicle position."""
+    positions = snapshots.vehicle_positions(_snapshots(spark, data_dir))
+    return nearest_place(positions, timetable.stop_positions(timetable.read_timetable(spark, data_dir).stops),
+                         ["snapshot_id", "entity_no"], "stop_id").select("snapshot_id", "entity_no", "stop_id", "distance_m")
+
+
 def snapshot_capture(spark, data_dir, kind: str = "both"):
     """Snapshots to the capture log: distinct triples at their first time, as ordered text lines."""
     evs = snapshots.snapshot_events(_snapshots(spark, data_dir), kind).withColumn("seq", F.col("snapshot_id"))
@@ -450,6 +491,13 @@ def snapshot_delays_with_stop(spark, data_dir, seconds: int = 1):
 
 # ---------------------------------------------------------------- engine results
 
+def query_suite_run(spark, data_dir):
+    """Answers of all sixteen windowed queries over the capture, each stored apart, in the common form."""
+    out = scratch_path(spark, "query-suite")
+    query_suite.run_query_suite(capture_events(spark, data_dir, [NS + p for p in _BOTH]), load_timetable(spark, data_dir), out)
+    return spark.read.schema(query_suite.ANSWER_DDL).parquet(out).select("query", "window_start", "terms")
+
+
 def _outputs(spark, data_dir):
     return results.read_engine_outputs(spark, _path(data_dir, "engine_outputs"))
 

@@ -96,3 +96,10 @@ def union(left: DataFrame, right: DataFrame, distinct: bool = False) -> DataFram
     """Bag union of two patterns (missing variables NULL); ``distinct`` makes it a set."""
     out = left.unionByName(right, allowMissingColumns=True)
     return out.distinct() if distinct else out
+
+
+def graph_difference(dataset: DataFrame, one: str, other: str) -> DataFrame:
+    """``graph, s, p, o`` of the triples that only one of two named graphs holds."""
+    both = union(*(match(dataset, "?s", "?p", "?o", graph=name).withColumn("graph", F.lit(name)) for name in (one, other)))
+    return both.groupBy("s", "p", "o").agg(F.min("graph").alias("graph"), F.count_distinct("graph").alias("_n")).filter(
+        F.col("_n") == 1).select("graph", "s", "p", "o")

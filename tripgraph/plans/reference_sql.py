@@ -531,6 +531,103 @@ STREAM_DELAYS_WITHOUT_ARRIVAL = _over_messages(DELAYS_WITHOUT_ARRIVAL)
 STREAM_MAX_DELAY = _over_messages(MAX_DELAY)
 STREAM_ROUTE_DELAY_SUMMARY = _over_messages(ROUTE_WINDOW_DELAY_SUMMARY)
 
+# Events with the service day whose planned time is nearest: a visit is the first arrival of a stop time and day.
+VISITS = f"""
+at_time AS (
+  SELECT e.s, e.seq, e.ts, e.o_num, e.p = '{NS}hasArrived' AS arrived, i.arrival_secs AS planned,
+         CASE WHEN e.p = '{NS}hasArrived' THEN CASE WHEN e.o_num BETWEEN 0 AND 253370764800 THEN e.o_num * 1000000 END
+              ELSE epoch_us(e.ts) END AS micros
+  FROM events e JOIN st_index i ON e.s = i.stoptime
+  WHERE e.o_kind = 'integer' AND e.p IN ('{NS}hasArrived', '{NS}hasDelay') AND i.arrival_secs IS NOT NULL
+),
+candidates AS (
+  SELECT *, unnest([-1, 0, 1]) AS k, CAST(timezone('America/Chicago', to_timestamp(micros / 1000000)) AS DATE) AS d
+  FROM at_time WHERE micros <= 253370764800000000
+),
+midnights AS (
+  SELECT *, d + CAST(k AS INTEGER) AS service_date,
+         epoch(timezone('America/Chicago', CAST(d + CAST(k AS INTEGER) AS TIMESTAMP)))::BIGINT AS midnight FROM candidates
+),
+with_day AS (
+  SELECT * FROM midnights
+  QUALIFY row_number() OVER (PARTITION BY s, seq, arrived ORDER BY abs(micros - (midnight + planned) * 1000000), k) = 1
+),
+visits AS (
+  SELECT s, service_date, min(o_num) AS arrival, min(o_num - midnight - planned) AS lateness
+  FROM with_day WHERE arrived GROUP BY s, service_date
+)"""
+
+ROUTE_PUNCTUALITY = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS) + f"""
+SELECT '{NS}route/' || t.route_id AS route, v.service_date, count(*) AS n_visits,
+       count(*) FILTER (abs(v.lateness) <= 1000) AS n_on_time, avg(v.lateness) AS avg_lateness
+FROM visits v JOIN st_index i ON v.s = i.stoptime JOIN trips t ON t.trip_id = i.trip_id
+WHERE t.route_id IS NOT NULL GROUP BY 1, 2"""
+
+DELAY_FORECAST_ERROR = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS) + """
+SELECT v.s AS stoptime, v.service_date, v.lateness, r.ts AS reported_at, r.o_num AS forecast, r.o_num - v.lateness AS error
+FROM visits v LEFT JOIN (SELECT * FROM with_day WHERE NOT arrived) r
+  ON v.s = r.s AND v.service_date = r.service_date AND r.micros <= v.arrival * 1000000
+QUALIFY row_number() OVER (PARTITION BY v.s, v.service_date ORDER BY r.micros DESC NULLS LAST, r.seq DESC) = 1"""
+
+# The newest and the first value that the rows of a stop time give for each property.
+TIMETABLE_EDITION_DIFF = _with(STOP_TIME_INDEX) + f"""
+, resolved AS (
+  SELECT stoptime, p, new, old FROM (
+    SELECT '{NS}stoptime/' || trip_id || '_' || CAST(seq AS VARCHAR) AS stoptime,
+           arg_max(stop_id, line_no) AS stop1, arg_min(stop_id, line_no) AS stop0,
+           arg_max(arr, line_no) AS arr1, arg_min(arr, line_no) AS arr0,
+           arg_max(dep, line_no) AS dep1, arg_min(dep, line_no) AS dep0
+    FROM st_valid GROUP BY trip_id, seq
+  ), LATERAL (VALUES ('atStop', '{NS}stop/' || stop1, '{NS}stop/' || stop0),
+                     ('hasArrtime', CAST(arr1 AS VARCHAR), CAST(arr0 AS VARCHAR)),
+                     ('hasDeptime', CAST(dep1 AS VARCHAR), CAST(dep0 AS VARCHAR))) AS t(p, new, old)
+  WHERE new <> old
+)
+SELECT '{NS}' AS graph, stoptime AS s, '{NS}' || p AS p, new AS o FROM resolved
+UNION ALL SELECT '{NS}original', stoptime, '{NS}' || p, old FROM resolved"""
+
+_SHORT = "replace(array_to_string(list_slice(string_split({0}, '/'), -2, -1), '/'), '/', '')"
+
+
+def _numbered(number: int, sql: str, *columns: str) -> str:
+    terms = ", ".join(_SHORT.format(c) if c in ("stoptime", "stop", "trip") else f"CAST({c} AS VARCHAR)" for c in columns)
+    return f"SELECT '{number:02d}' AS query, window_start, [{terms}] AS terms FROM ({sql})"
+
+
+QUERY_SUITE_RUN = " UNION ALL ".join([
+    _numbered(1, ARRIVALS_IN_WINDOW, "stoptime", "arrival"),
+    _numbered(2, LARGE_DELAYS, "stoptime", "delay"),
+    _numbered(3, DELAYS_AND_ARRIVALS, "stoptime", "value"),
+    _numbered(4, DELAYS_WITH_ARRIVAL, "stoptime", "delay", "arrival"),
+    _numbered(5, DELAY_MINUTES, "stoptime", "delay_min"),
+    _numbered(6, DELAY_MINUTES, "stoptime", "delay_min"),
+    _numbered(7, DELAY_REPORT_COUNT, "n"),
+    _numbered(8, DELAYED_STOPTIME_COUNT, "n"),
+    _numbered(9, MAX_DELAY, "max_delay"),
+    _numbered(10, DELAYS_IN_ORDER, "stoptime", "delay"),
+    _numbered(11, DELAYS_WITH_STOP, "stoptime", "stop", "delay"),
+    _numbered(12, DELAYS_WITH_OPTIONAL_STOP, "stoptime", "stop", "delay"),
+    _numbered(13, TRIPS_MAKING_UP_TIME, "stop_name", "delay", "next_stop_name", "next_delay", "seq", "next_seq"),
+    _numbered(14, LATE_ARRIVALS, "stop_name", "arrival", "planned"),
+    _numbered(15, TRANSFER_OPPORTUNITIES, "stop_name", "arrival1", "arrival2"),
+    _numbered(16, DELAYED_TRIPS_AT_STOPS, "trip"),
+])
+
+STREAM_CURRENT_DELAYS = _with(MESSAGE_EVENTS, STOP_TIME_INDEX) + f"""
+SELECT r.s AS stoptime, i.stop, r.o_num AS delay, r.ts AS updated_at
+FROM (SELECT * FROM events WHERE p = '{NS}hasDelay' AND o_kind = 'integer'
+      QUALIFY row_number() OVER (PARTITION BY s ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1) r
+LEFT JOIN st_index i ON r.s = i.stoptime"""
+
+STREAM_EVENT_DEDUP = _with(MESSAGE_EVENTS) + """
+SELECT "partition", "offset", ts, s, p, o, o_kind, o_num FROM events
+QUALIFY row_number() OVER (PARTITION BY s, p, o ORDER BY ts, "partition", "offset") = 1"""
+
+USER_STREAM_QUERY = _with(MESSAGE_EVENTS, STOP_TIME_INDEX) + f"""
+SELECT r.window_start, r.s AS stoptime, n.stop_name, r.o AS occupancy
+FROM (SELECT DISTINCT date_trunc('second', ts) AS window_start, s, o FROM events WHERE p = '{NS}hasOccupancy') r
+LEFT JOIN st_index i ON r.s = i.stoptime LEFT JOIN named_stops n ON i.stop = n.stop"""
+
 # Query name -> reference SQL, for the jobs whose full result the SQL states.
 BY_QUERY = {
     "capture_log_ingest": CAPTURE_LOG_INGEST,
@@ -598,6 +695,13 @@ BY_QUERY = {
     "stream_max_delay": STREAM_MAX_DELAY,
     "stream_route_delay_summary": STREAM_ROUTE_DELAY_SUMMARY,
     "delay_report_bag_count": DELAY_REPORT_BAG_COUNT,
+    "route_punctuality": ROUTE_PUNCTUALITY,
+    "delay_forecast_error": DELAY_FORECAST_ERROR,
+    "timetable_edition_diff": TIMETABLE_EDITION_DIFF,
+    "query_suite_run": QUERY_SUITE_RUN,
+    "stream_current_delays": STREAM_CURRENT_DELAYS,
+    "stream_event_dedup": STREAM_EVENT_DEDUP,
+    "user_stream_query": USER_STREAM_QUERY,
 }
 
 # Queries whose jobs run as streams (bounded replays); the rest are batch jobs.
@@ -605,4 +709,5 @@ STREAMING = {"message_stream_ingest", "snapshot_capture_stream", "stream_delays_
              "stream_delays_with_arrival", "stream_delay_report_count", "stream_delayed_stoptime_count",
              "stream_delays_in_order", "stream_trips_making_up_time", "stream_late_arrivals",
              "stream_transfer_opportunities", "stream_delay_rank_slots", "stream_delays_without_arrival",
-             "stream_max_delay", "stream_route_delay_summary"}
+             "stream_max_delay", "stream_route_delay_summary", "stream_current_delays", "stream_event_dedup",
+             "user_stream_query"}

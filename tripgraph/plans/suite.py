@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripgraph import vocab
 from tripgraph.functions import terms
 from tripgraph.operators.ordering import rank_within
+from tripgraph.plans.patterns import match, match_all, optional
 
 NS = vocab.DEFAULT_NS
 
@@ -271,6 +272,16 @@ def transfer_opportunities(wt: DataFrame, profile: DataFrame, ns: str = NS, max_
     return left.join(right, cond, "inner").select("window_start", "stop_name", "arrival1", "arrival2")
 
 
+def occupancy_at_stops(wt: DataFrame, graph: DataFrame, ns: str = NS) -> DataFrame:
+    """How full vehicles are, with the name of the stop they are reported at (NULL if unknown or unnamed).
+
+    ``wt`` needs triples with objects of any kind, and ``graph`` the triples of the timetable.
+    """
+    names = match_all(match(graph, "?stoptime", ns + vocab.AT_STOP, "?stop"), match(graph, "?stop", ns + vocab.HAS_NAME, "?stop_name"))
+    reports = match(wt, "?stoptime", ns + vocab.HAS_OCCUPANCY, "?occupancy")
+    return optional(reports, names).select("window_start", "stoptime", "stop_name", "occupancy")
+
+
 def stoptime_routes(index: DataFrame, trips: DataFrame, ns: str = NS) -> DataFrame:
     """Stop-time IRI to the route IRI of its trip (``hasStt`` then ``isonRoute``)."""
     routes = trips.filter(F.col("trip_id").isNotNull() & F.col("route_id").isNotNull()).select(

@@ -107,3 +107,15 @@ def snapshot_events(snapshots: DataFrame, kind: str = "both", ns: str = vocab.DE
     if kind == "both":
         return delay_events(snapshots, ns).unionByName(arrival_events(snapshots, ns))
     raise ValueError(f"kind must be delays, arrivals or both, not {kind!r}")
+
+
+def vehicle_positions(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_id, entity_no, latitude, longitude`` of every reported position on the globe.
+
+    ``entity_no`` is the entity's place in its snapshot, from 0. Positions out of range or NaN are left out.
+    """
+    position = F.col("entity.vehicle.position")
+    return snapshots.select("snapshot_id", F.posexplode("entity").alias("entity_no", "entity")).select(
+        "snapshot_id", F.col("entity_no").cast("long").alias("entity_no"),
+        position["latitude"].cast("double").alias("latitude"), position["longitude"].cast("double").alias("longitude"),
+    ).filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +110,16 @@ def load_validate(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def stop_positions(stops: DataFrame) -> DataFrame:
+    """``stop_id, latitude, longitude`` of stops whose coordinates are plain decimal numbers on the globe."""
+    def degrees(c: str, most: int) -> Column:
+        text = terms.trim_ws(c)
+        number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.cast("double"))
+        return F.when(F.abs(number) <= most, number)
+
+    return stops.select("stop_id", degrees("stop_lat", 90).alias("latitude"), degrees("stop_lon", 180).alias("longitude")).dropna()
+
+
 def timetable_rejects(tt: Timetable) -> DataFrame:
     """Rows of any table that cannot be keyed: ``table, line_no, reason, row`` (row as JSON)."""
     st = typed_stop_times(tt.stop_times)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripgraph import vocab
 from tripgraph.sources import messages, snapshots
-from tripgraph.streaming import runner
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -46,19 +45,33 @@ def run_snapshot_ingest(snaps: DataFrame, out_dir: str, checkpoint: str, trigger
     return _start(snaps, write_batch, checkpoint, trigger, f"snapshot-ingest-{abs(hash(out_dir)) % 10**8}")
 
 
-def run_event_dedup(events: DataFrame, out_dir: str, checkpoint: str, watermark: str = "10 minutes",
-                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Keep the first report of each ``(s, p, o)`` seen within the watermark; append to ``<out_dir>/events``.
+FIRST_REPORT_DDL = "partition int, offset bigint, ts timestamp, s string, p string, o string, o_kind string, o_num bigint"
 
-    ``partitions`` says how many the topic has; without it, they are looked up (see ``runner.topic_partitions``).
-    """
-    partitions = partitions or runner.topic_partitions(events, out_dir)
-    first = runner.with_watermarks(events, watermark, partitions).dropDuplicatesWithinWatermark(["s", "p", "o"])
 
+def _first_report(events: DataFrame) -> DataFrame:
+    first = F.min(F.struct("ts", "partition", "offset", "o_kind", "o_num"))
+    return events.groupBy("s", "p", "o").agg(first.alias("_first")).select(
+        "_first.partition", "_first.offset", "_first.ts", "s", "p", "o", "_first.o_kind", "_first.o_num")
+
+
+def run_event_dedup(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the first report of each ``(s, p, o)``; append what is new to ``<out_dir>/events``.
+
+    The state holds one report per triple, as many as the output has. A partition that lags behind may
+    bring an earlier report than the one known so far; it is appended too, and ``first_reports`` tells which
+    one counts. So the result doesn't depend on triggers or on the order in which partitions are read.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
 
-    return _start(first, write_batch, checkpoint, trigger, f"event-dedup-{abs(hash(out_dir)) % 10**8}")
+    writer = _first_report(events).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (writer.foreachBatch(write_batch).queryName(f"event-dedup-{abs(hash(out_dir)) % 10**8}")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def first_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One event per triple that ``run_event_dedup`` has seen: the earliest, by partition and offset if several are."""
+    return _first_report(read_appended(spark, f"{out_dir}/events", FIRST_REPORT_DDL))
 
 
 def read_appended(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgraph import vocab
+from tripgraph.operators import graph
 from tripgraph.operators.partitioning import spread
 from tripgraph.session import scratch_path
 from tripgraph.sources import messages, snapshots, timetable
-from tripgraph.streaming import ingest, runner
+from tripgraph.streaming import current, ingest, runner
 
 MESSAGE_FILE = "triple_messages.parquet"
 SNAPSHOT_FILE = "rt_snapshots.parquet"
@@ -49,27 +49,34 @@ def snapshot_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_appended(spark, f"{out}/events", SNAPSHOT_EVENT_DDL)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """First report of each triple on the live stream (repeats within the watermark dropped)."""
+def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First report of each triple on the live stream, however late it is read."""
     out = scratch_path(spark, "event-dedup")
-    # All files are read in one micro-batch, in which nothing is late.
-    q = ingest.run_event_dedup(_message_events_stream(spark, data_dir), out, f"{out}/_checkpoint", watermark, partitions=1)
-    q.awaitTermination()
-    return ingest.read_appended(spark, f"{out}/events", EVENT_DDL)
+    ingest.run_event_dedup(_message_events_stream(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
+    return ingest.first_reports(spark, out)
+
+
+def stream_current_delays(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every stop time's current delay, from the newest report on the live stream."""
+    out = scratch_path(spark, "current-delays")
+    lookup = graph.stop_lookup(timetable.read_timetable(spark, data_dir).stop_times)
+    stream = _message_events_stream(spark, data_dir, max_files_per_trigger)
+    current.run_current_delays(stream, lookup, out, f"{out}/_checkpoint").awaitTermination()
+    return current.current_delays(spark, out)
 
 
-def run_bounded(spark: SparkSession, data_dir: str, name: str, watermark: str = "10 minutes",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run windowed query ``name`` over the topic until the input is drained; return all its rows."""
+def run_bounded(spark: SparkSession, data_dir: str, name: str | runner.WindowedQuery, watermark: str = "10 minutes",
+                max_files_per_trigger: int | None = None, echo: int = 0) -> DataFrame:
+    """Run a windowed query, built-in or the user's own, over the topic until the input is drained; return all its rows."""
     q = runner.get_query(name)
     tt = timetable.read_timetable(spark, data_dir) if q.static else None
-    out = scratch_path(spark, f"stream-{name}")
+    out = scratch_path(spark, f"stream-{name if isinstance(name, str) else q.fn.__name__}")
     partitions = 1  # without a limit all files are read in one micro-batch, in which nothing is late
     if max_files_per_trigger:
-        found = runner.relevant_events(_message_events_batch(spark, data_dir), q.predicates).select("partition").distinct()
+        found = q.relevant(_message_events_batch(spark, data_dir)).select("partition").distinct()
         partitions = sorted(row[0] for row in found.collect()) or 1
     sq = runner.run_windowed(spark, name, _message_events_stream(spark, data_dir, max_files_per_trigger),
-                             out, f"{out}/_checkpoint", tt, watermark, partitions=partitions)
+                             out, f"{out}/_checkpoint", tt, watermark, partitions=partitions, echo=echo)
     sq.awaitTermination()
     return runner.finish_bounded(spark, name, _message_events_batch(spark, data_dir), out, tt)
 
@@ -140,10 +147,17 @@ def continuous_query_runner(spark: SparkSession, data_dir: str, query: str = "de
     return run_bounded(spark, data_dir, query, watermark)
 
 
+def user_stream_query(spark: SparkSession, data_dir: str, query: str | runner.WindowedQuery = "occupancy_at_stops",
+                      echo: int = 20) -> DataFrame:
+    """Run the caller's own query over the triple stream and the static graph; print some answers of each batch.
+
+    ``query`` is a ``runner.WindowedQuery`` or the name of a known one; by default, how full vehicles are at which stops.
+    """
+    return run_bounded(spark, data_dir, query, echo=echo)
+
+
 def batch_equivalent(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same query over the topic read in batch: what a drained stream must give."""
-    from tripgraph.operators.windows import window_triples
     q = runner.get_query(name)
     tt = timetable.read_timetable(spark, data_dir) if q.static else None
-    wt = window_triples(_message_events_batch(spark, data_dir), q.seconds, [vocab.DEFAULT_NS + p for p in q.predicates])
-    return q.apply(wt, runner.static_table(q.static, tt))
+    return q.apply(q.window_triples(_message_events_batch(spark, data_dir)), runner.static_table(q.static, tt))

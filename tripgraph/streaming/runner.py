@@ -41,12 +41,27 @@ NS = vocab.DEFAULT_NS
 
 @dataclass(frozen=True)
 class WindowedQuery:
-    """A suite query as the stream runs it: window width, predicates read, static input."""
+    """A query as the stream runs it: window width, events read, static input.
+
+    ``fn`` takes the window triples and, if ``static`` names one, the static input. With ``predicates``
+    None and ``integers`` false it sees every triple of a window, whatever its object.
+    """
     seconds: int
-    predicates: tuple[str, ...]
-    static: str | None  # None, "lookup", "profile" or "routes"
+    predicates: tuple[str, ...] | None
+    static: str | None  # None, "lookup", "profile", "routes" or "graph", the triples of the whole timetable
     fn: Callable[..., DataFrame]
     params: dict = field(default_factory=dict)
+    integers: bool = True  # only triples with an integer object
+
+    def relevant(self, events: DataFrame, ns: str = NS) -> DataFrame:
+        """The events that the query reads."""
+        if self.predicates is not None:
+            events = events.filter(F.col("p").isin([ns + p for p in self.predicates]))
+        return events.filter(F.col("o_kind") == "integer") if self.integers else events
+
+    def window_triples(self, events: DataFrame, ns: str = NS) -> DataFrame:
+        """Window triples of events read in batch."""
+        return window_triples(self.relevant(events, ns), self.seconds, integer_only=False)
 
     def apply(self, wt: DataFrame, static: DataFrame | None) -> DataFrame:
         if self.static is None:
@@ -80,6 +95,7 @@ WINDOWED_QUERIES: dict[str, WindowedQuery] = {
     "late_arrivals": WindowedQuery(5, _A, "profile", suite.late_arrivals),
     "transfer_opportunities": WindowedQuery(5, _A, "profile", suite.transfer_opportunities),
     "route_window_delay_summary": WindowedQuery(3600, _D, "routes", suite.route_summary),
+    "occupancy_at_stops": WindowedQuery(1, (vocab.HAS_OCCUPANCY,), "graph", suite.occupancy_at_stops, integers=False),
 }
 
 
@@ -94,11 +110,13 @@ def get_query(name: str | WindowedQuery) -> WindowedQuery:
 
 
 def static_table(kind: str | None, tt: timetable.Timetable | None, ns: str = NS) -> DataFrame | None:
-    """The static side a query joins: the stop lookup, the named-stop profile or stop-time routes."""
+    """The static side a query joins: the stop lookup, the named-stop profile, stop-time routes or the whole graph."""
     if kind is None:
         return None
     if tt is None:
         raise ValueError("this query needs the timetable")
+    if kind == "graph":
+        return gr.graph_triples(tt, ns)
     if kind == "lookup":
         return gr.stop_lookup(tt.stop_times, ns)
     if kind == "routes":
@@ -106,10 +124,6 @@ def static_table(kind: str | None, tt: timetable.Timetable | None, ns: str = NS)
     return suite.stop_time_profile(gr.stop_time_index(tt.stop_times, ns), gr.named_stops(tt.stops, ns))
 
 
-def relevant_events(events: DataFrame, predicates: tuple[str, ...], ns: str = NS) -> DataFrame:
-    return events.filter(F.col("p").isin([ns + p for p in predicates]) & (F.col("o_kind") == "integer"))
-
-
 def topic_partitions(events: DataFrame, out_dir: str) -> list[int]:
     """Partitions of a stream of events, found by one pass over what the topic holds now.
 
@@ -142,15 +156,13 @@ def with_watermarks(events: DataFrame, watermark: str, partitions: int | list[in
         rest, *(events.filter(F.col("partition") == n) for n in others))])
 
 
-def closed_window_triples(events: DataFrame, seconds: int, predicates: tuple[str, ...], watermark: str,
-                          ns: str = NS, partitions: int | list[int] = 1) -> DataFrame:
+def closed_window_triples(events: DataFrame, seconds: int, watermark: str, partitions: int | list[int] = 1) -> DataFrame:
     """Distinct ``(window_start, s, p, o)`` per closed window of a stream of events.
 
     A window closes when the slowest of the topic's ``partitions`` has passed it (see ``with_watermarks``).
     """
-    marked = with_watermarks(relevant_events(events, predicates, ns), watermark, partitions)
     return (
-        marked
+        with_watermarks(events, watermark, partitions)
         # o_kind and o_num follow from o; keeping them as keys leaves only a count in state.
         .groupBy(F.window("ts", f"{seconds} seconds").alias("window"), "s", "p", "o", "o_kind", "o_num")
         .agg(F.count(F.lit(1)).alias("_reports"))
@@ -165,17 +177,19 @@ def _batch_path(root: str, batch_id: int) -> str:
 def run_windowed(spark: SparkSession, name: str | WindowedQuery, events: DataFrame, out_dir: str, checkpoint: str,
                  tt: timetable.Timetable | None = None, watermark: str = "10 minutes",
                  trigger: dict | None = None, ns: str = NS, partition_results: bool = True,
-                 partitions: int | list[int] | None = None) -> StreamingQuery:
+                 partitions: int | list[int] | None = None, echo: int = 0) -> StreamingQuery:
     """Start a query, built-in by ``name`` or the user's own, over a stream of events; results land in ``<out_dir>/results``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: ``availableNow``).
-    Results are partitioned by the day of their window start within each batch folder.
+    Results are partitioned by the day of their window start within each batch folder. The first ``echo``
+    answers of each batch are also printed to the console.
     No message is lost because its partition lags behind the others. ``partitions`` says how many the
     topic has; without it, they are looked up first (see ``topic_partitions``), which takes a pass over
     the topic and misses those that hold nothing for this query yet.
     """
     q = get_query(name)
-    partitions = partitions or topic_partitions(relevant_events(events, q.predicates, ns), out_dir)
+    events = q.relevant(events, ns)
+    partitions = partitions or topic_partitions(events, out_dir)
     static_path = f"{out_dir}/static"
     static_df = static_table(q.static, tt, ns)
     if static_df is not None:
@@ -192,11 +206,14 @@ def run_windowed(spark: SparkSession, name: str | WindowedQuery, events: DataFra
                 if partition_results:
                     writer = writer.partitionBy("window_day")
                 writer.parquet(_batch_path(f"{out_dir}/results", batch_id))
+            if echo:
+                spark.read.schema(result.schema).parquet(_batch_path(f"{out_dir}/results", batch_id)).drop("window_day").show(
+                    echo, truncate=False)
             spark.createDataFrame([(closed,)], "closed_through timestamp").write.mode("overwrite").parquet(
                 _batch_path(f"{out_dir}/progress", batch_id))
         batch.unpersist()
 
-    stream = closed_window_triples(events, q.seconds, q.predicates, watermark, ns, partitions)
+    stream = closed_window_triples(events, q.seconds, watermark, partitions)
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch).queryName(f"{name if isinstance(name, str) else q.fn.__name__}-{abs(hash(out_dir)) % 10**8}"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -235,7 +252,7 @@ def finish_bounded(spark: SparkSession, name: str | WindowedQuery, batch_events:
         # Windows after the last closed one start later than it, so their events do too;
         # the time filter reaches the scan and skips the closed part of the input.
         batch_events = batch_events.filter(F.col("ts") > F.lit(last))
-    wt = window_triples(batch_events, q.seconds, [ns + p for p in q.predicates])
+    wt = q.window_triples(batch_events, ns)
     if last is not None:
         wt = wt.filter(F.col("window_start") > F.lit(last))
     static = spark.read.parquet(f"{out_dir}/static") if q.static else None

@@ -22,6 +22,10 @@ IS_SEQ = "isSeq"
 # Predicate local names of the realtime stream.
 HAS_DELAY = "hasDelay"
 HAS_ARRIVED = "hasArrived"
+HAS_OCCUPANCY = "hasOccupancy"
+
+# Named graph of the timetable's first edition: <ns><ORIGINAL>; the current one is <ns>.
+ORIGINAL = "original"
 
 # Entity kinds used in IRIs: <ns><kind>/<id>.
 STOP = "stop"
