@@ -364,6 +364,17 @@ def delay_forecast_error(spark, data_dir):
     return visits.forecast_errors(materialize(visits.visits(planned), "visits"), planned)
 
 
+def timetable_as_run(spark, data_dir):
+    """The timetable as it was really driven: every stop time of each trip that ran, by service day."""
+    index = gr.stop_time_index(load_timetable(spark, data_dir).stop_times)
+    return visits.timetable_as_run(materialize(visits.visits(_planned_events(spark, data_dir)), "visits"), index)
+
+
+def delay_history(spark, data_dir):
+    """From when to when each reported delay of a stop time was valid."""
+    return visits.delay_history(capture_events(spark, data_dir, [NS + vocab.HAS_DELAY]))
+
+
 def earliest_stop_arrivals(spark, data_dir, start: str = "1000", leaving: int = 28800):
     """How early a rider who leaves stop `start` at `leaving` seconds into the day can be at every other stop."""
     index = gr.stop_time_index(load_timetable(spark, data_dir).stop_times)
@@ -469,6 +480,11 @@ def vehicle_nearest_stop(spark, data_dir):
                          ["snapshot_id", "entity_no"], "stop_id").select("snapshot_id", "entity_no", "stop_id", "distance_m")
 
 
+def feed_timetable_check(spark, data_dir):
+    """Where archived realtime snapshots don't fit the timetable, with the reason."""
+    return snapshots.misfits(snapshots.timetable_references(_snapshots(spark, data_dir)), property_resolution(spark, data_dir))
+
+
 def snapshot_capture(spark, data_dir, kind: str = "both"):
     """Snapshots to the capture log: distinct triples at their first time, as ordered text lines."""
     evs = snapshots.snapshot_events(_snapshots(spark, data_dir), kind).withColumn("seq", F.col("snapshot_id"))

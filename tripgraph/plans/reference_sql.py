@@ -569,6 +569,52 @@ FROM visits v LEFT JOIN (SELECT * FROM with_day WHERE NOT arrived) r
   ON v.s = r.s AND v.service_date = r.service_date AND r.micros <= v.arrival * 1000000
 QUALIFY row_number() OVER (PARTITION BY v.s, v.service_date ORDER BY r.micros DESC NULLS LAST, r.seq DESC) = 1"""
 
+TIMETABLE_AS_RUN = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS) + """
+, ran AS (SELECT DISTINCT i.trip_id, v.service_date FROM visits v JOIN st_index i ON v.s = i.stoptime),
+served AS (
+  SELECT r.service_date, i.*, v.lateness FROM ran r JOIN st_index i ON r.trip_id = i.trip_id
+  LEFT JOIN visits v ON v.s = i.stoptime AND v.service_date = r.service_date
+),
+nearest AS (
+  SELECT a.*, (SELECT arg_max(b.lateness, b.seq) FROM served b WHERE b.trip_id = a.trip_id AND b.service_date = a.service_date
+                 AND b.seq <= a.seq AND b.lateness IS NOT NULL) AS before,
+              (SELECT arg_min(b.lateness, b.seq) FROM served b WHERE b.trip_id = a.trip_id AND b.service_date = a.service_date
+                 AND b.seq > a.seq AND b.lateness IS NOT NULL) AS after
+  FROM served a
+)
+SELECT service_date, trip, stoptime, stop, seq, arrival_secs + coalesce(before, after) AS arrival,
+       departure_secs + coalesce(before, after) AS departure, lateness IS NOT NULL AS observed FROM nearest"""
+
+DELAY_HISTORY = _with(CAPTURE_EVENTS) + f"""
+, reports AS (
+  SELECT s, ts, o_num FROM events WHERE ts IS NOT NULL AND p = '{NS}hasDelay' AND o_kind = 'integer'
+  QUALIFY row_number() OVER (PARTITION BY s, ts ORDER BY seq DESC) = 1
+),
+marked AS (SELECT *, CASE WHEN o_num = lag(o_num) OVER (PARTITION BY s ORDER BY ts) THEN 0 ELSE 1 END AS new FROM reports),
+periods AS (SELECT *, sum(new) OVER (PARTITION BY s ORDER BY ts) AS period FROM marked),
+merged AS (SELECT s, period, min(ts) AS valid_from, min(o_num) AS delay, count(*) AS n_reports FROM periods GROUP BY s, period)
+SELECT s AS stoptime, valid_from, lead(valid_from) OVER (PARTITION BY s ORDER BY period) AS valid_to, delay, n_reports FROM merged"""
+
+FEED_TIMETABLE_CHECK = _with(STOP_TIME_INDEX) + """
+, entities AS (SELECT snapshot_id, unnest(entity) AS e, generate_subscripts(entity, 1) - 1 AS entity_no FROM rt_snapshots),
+refs AS (
+  SELECT snapshot_id, entity_no, update_no, trip_id, u.stop_sequence AS stop_sequence, u.stop_id AS stop_id FROM (
+    SELECT snapshot_id, entity_no, e.trip_update.trip.trip_id AS trip_id, unnest(e.trip_update.stop_time_update) AS u,
+           generate_subscripts(e.trip_update.stop_time_update, 1) - 1 AS update_no FROM entities)
+  UNION ALL
+  SELECT snapshot_id, entity_no, NULL, e.vehicle.trip.trip_id, e.vehicle.current_stop_sequence, e.vehicle.stop_id
+  FROM entities WHERE e.vehicle IS NOT NULL
+),
+resolved AS (SELECT trip_id, seq, arg_max_null(stop_id, line_no) AS stop_id FROM st_valid GROUP BY trip_id, seq)
+SELECT * FROM (
+  SELECT r.*, CASE WHEN r.trip_id IS NULL THEN 'no_trip'
+                   WHEN r.trip_id NOT IN (SELECT trip_id FROM resolved) THEN 'unknown_trip'
+                   WHEN r.stop_sequence IS NULL THEN 'no_sequence'
+                   WHEN t.trip_id IS NULL THEN 'unknown_stop_time'
+                   WHEN r.stop_id IS NOT NULL AND r.stop_id IS DISTINCT FROM t.stop_id THEN 'wrong_stop' END AS problem
+  FROM refs r LEFT JOIN resolved t ON r.trip_id = t.trip_id AND r.stop_sequence = t.seq
+) WHERE problem IS NOT NULL"""
+
 # The newest and the first value that the rows of a stop time give for each property.
 TIMETABLE_EDITION_DIFF = _with(STOP_TIME_INDEX) + f"""
 , resolved AS (
@@ -697,6 +743,9 @@ BY_QUERY = {
     "delay_report_bag_count": DELAY_REPORT_BAG_COUNT,
     "route_punctuality": ROUTE_PUNCTUALITY,
     "delay_forecast_error": DELAY_FORECAST_ERROR,
+    "timetable_as_run": TIMETABLE_AS_RUN,
+    "delay_history": DELAY_HISTORY,
+    "feed_timetable_check": FEED_TIMETABLE_CHECK,
     "timetable_edition_diff": TIMETABLE_EDITION_DIFF,
     "query_suite_run": QUERY_SUITE_RUN,
     "stream_current_delays": STREAM_CURRENT_DELAYS,

@@ -119,3 +119,31 @@ def vehicle_positions(snapshots: DataFrame) -> DataFrame:
         "snapshot_id", F.col("entity_no").cast("long").alias("entity_no"),
         position["latitude"].cast("double").alias("latitude"), position["longitude"].cast("double").alias("longitude"),
     ).filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
+def timetable_references(snapshots: DataFrame) -> DataFrame:
+    """Every stop time that a snapshot refers to, by update or vehicle: ``snapshot_id, entity_no, update_no`` (NULL for
+    vehicles), and ``trip_id, stop_sequence, stop_id`` as reported."""
+    entities = snapshots.select("snapshot_id", F.posexplode("entity").alias("entity_no", "e"))
+    updates = entities.select("snapshot_id", "entity_no", F.col("e.trip_update.trip.trip_id").alias("trip_id"),
+                              F.posexplode("e.trip_update.stop_time_update").alias("update_no", "u")).select(
+        "snapshot_id", "entity_no", "update_no", "trip_id", "u.stop_sequence", "u.stop_id")
+    vehicles = entities.filter("e.vehicle is not null").select(
+        "snapshot_id", "entity_no", F.lit(None).cast("int").alias("update_no"), "e.vehicle.trip.trip_id",
+        F.col("e.vehicle.current_stop_sequence").alias("stop_sequence"), "e.vehicle.stop_id")
+    return updates.unionByName(vehicles).withColumn("entity_no", F.col("entity_no").cast("long")).withColumn(
+        "update_no", F.col("update_no").cast("long"))
+
+
+def misfits(references: DataFrame, resolved: DataFrame) -> DataFrame:
+    """References that don't fit the timetable, with the first ``problem`` that applies.
+
+    ``resolved`` has one row per trip and stop sequence (see ``operators.graph.resolve_stop_times``).
+    """
+    trips = resolved.select("trip_id").distinct().withColumn("_known", F.lit(True))
+    planned = resolved.select("trip_id", "stop_sequence", F.col("stop_id").alias("_stop"), F.lit(True).alias("_planned"))
+    problem = (F.when(F.col("trip_id").isNull(), "no_trip").when(F.col("_known").isNull(), "unknown_trip")
+               .when(F.col("stop_sequence").isNull(), "no_sequence").when(F.col("_planned").isNull(), "unknown_stop_time")
+               .when(F.col("stop_id").isNotNull() & ~F.col("stop_id").eqNullSafe(F.col("_stop")), "wrong_stop"))
+    return references.join(trips, "trip_id", "left").join(planned, ["trip_id", "stop_sequence"], "left").withColumn(
+        "problem", problem).filter("problem is not null").select(*references.columns, "problem")
