@@ -70,18 +70,20 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(column), width)
 
 
-def _with_nearest(members: DataFrame, books: Codebooks) -> DataFrame:
-    """``members`` with ``nearest``, the entry nearest to each ``part``; of equals the first.
+def _nearest_entry(books: Codebooks) -> Column:
+    """The nearest entry of each part (columns ``size``, ``position``, ``part``)."""
 
-    In Spark's own functions, as rows keep their partitions this way.
-    """
-    table = members.sparkSession.createDataFrame(
-        [(size, position, entries.tolist()) for (size, position), entries in books.entries.items()],
-        "size int, position int, entries array<array<bigint>>")
-    distance = lambda entry: F.aggregate(F.zip_with("part", entry, lambda a, b: (a - b) * (a - b)),
-                                         F.lit(0).cast("bigint"), lambda total, square: total + square)
-    nearest = F.array_min(F.transform("entries", lambda entry, n: F.struct(distance(entry).alias("distance"), n.alias("n"))))
-    return members.join(F.broadcast(table), ["size", "position"]).withColumn("nearest", nearest["n"]).drop("entries")
+    @F.arrow_udf("int")
+    def nearest(size: pa.Array, position: pa.Array, part: pa.Array) -> pa.Array:
+        sizes, positions = size.to_numpy(), position.to_numpy()
+        found = np.zeros(len(part), dtype=np.int32)
+        for s, p in set(zip(sizes.tolist(), positions.tolist())):
+            rows = np.flatnonzero((sizes == s) & (positions == p))
+            entries = books.entries[s, p]
+            found[rows] = _nearest(_matrix(part.take(pa.array(rows)), entries.shape[1]), entries)[0]
+        return pa.array(found)
+
+    return nearest("size", "position", "part")
 
 
 def fit_codebooks(rows: DataFrame, identity: str = "vec_id", vector: str = "embedding", parts: int = 8,
@@ -112,7 +114,7 @@ def fit_codebooks(rows: DataFrame, identity: str = "vec_id", vector: str = "embe
     pieces = whole.select("size", F.pmod(F.xxhash64("id"), F.lit(_SALTS)).alias("salt"), F.posexplode(cut).alias("position", "part"))
     owner = ["size", "position", "entry", "salt"]
     owners = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = _with_nearest(pieces, books).withColumnRenamed("nearest", "entry").select(*owner, "part").repartition(owners, *owner)
+    members = pieces.withColumn("entry", _nearest_entry(books)).select(*owner, "part").repartition(owners, *owner)
     widest = max(part.shape[1] for part in books.entries.values())
     before = None
     for _ in range(rounds):
@@ -126,9 +128,9 @@ def fit_codebooks(rows: DataFrame, identity: str = "vec_id", vector: str = "embe
             part = means[row["size"], row["position"]]
             part[row["entry"]] = [total // row["n"] for total in row["sums"][:part.shape[1]]]
         books = Codebooks(scale, parts, means)
-        judged = _with_nearest(members, books)
+        judged = members.withColumn("nearest", _nearest_entry(books))
         moving = judged.filter("nearest != entry").withColumn("entry", F.col("nearest")).select(*owner, "part")
-        # Both sides are partitioned alike, so Spark joins them partition by partition and moves nothing else.
+        # Only what moves is shuffled; all other parts stay in the partitions where they lie.
         before, members = members, judged.filter("nearest = entry").select(*owner, "part").union(moving.repartition(owners, *owner))
     before.unpersist()
     return books
