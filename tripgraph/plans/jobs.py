@@ -20,7 +20,7 @@ from tripgraph.operators.compare import agreement, compare_results
 from tripgraph.operators.nearest import nearest_place
 from tripgraph.operators.ordering import dense_index
 from tripgraph.operators.partitioning import spread
-from tripgraph.plans import journeys, patterns, query_suite, suite, visits
+from tripgraph.plans import journeys, lateness, patterns, query_suite, suite, visits, workload
 from tripgraph.session import materialize, scratch_path
 from tripgraph.sinks import export
 from tripgraph.sources import capture, results, snapshots, timetable
@@ -370,6 +370,25 @@ def timetable_as_run(spark, data_dir):
     return visits.timetable_as_run(materialize(visits.visits(_planned_events(spark, data_dir)), "visits"), index)
 
 
+def missed_connections(spark, data_dir, max_gap: int = 500):
+    """Stops where riders miss planned changes of vehicle, as one trip ran late or another left early."""
+    index = gr.stop_time_index(load_timetable(spark, data_dir).stop_times)
+    driven = visits.runs(materialize(visits.visits(_planned_events(spark, data_dir)), "visits"), index)
+    return visits.missed_connections(materialize(driven, "runs"), max_gap)
+
+
+def lateness_prediction(spark, data_dir, test_date: str = "2026-01-18", out_dir: str | None = None):
+    """How late each visit of `test_date` was, and how late the days before it led to expect.
+
+    The learned model and its mean absolute error are stored in `out_dir`, by default with the intermediate tables.
+    """
+    out = out_dir or scratch_path(spark, "lateness")
+    tt = load_timetable(spark, data_dir)
+    seen = lateness.described(visits.visits(_planned_events(spark, data_dir)), gr.stop_time_index(tt.stop_times), tt.trips)
+    lateness.write_predictions(materialize(seen, "visits"), test_date, out)
+    return spark.read.parquet(f"{out}/predictions")
+
+
 def delay_history(spark, data_dir):
     """From when to when each reported delay of a stop time was valid."""
     return visits.delay_history(capture_events(spark, data_dir, [NS + vocab.HAS_DELAY]))
@@ -507,6 +526,16 @@ def snapshot_delays_with_stop(spark, data_dir, seconds: int = 1):
 
 # ---------------------------------------------------------------- engine results
 
+def benchmark_scale_up(spark, data_dir, copies: int = 3, out_dir: str | None = None):
+    """The capture's events in `copies` networks that share no ids, for a heavier comparison of engines.
+
+    The enlarged timetable and capture log are stored in `out_dir`, by default with the intermediate tables.
+    """
+    events = capture_events(spark, data_dir)
+    workload.write_workload(events, load_timetable(spark, data_dir), out_dir or scratch_path(spark, "workload"), copies)
+    return workload.enlarged_events(events, copies)
+
+
 def query_suite_run(spark, data_dir):
     """Answers of all sixteen windowed queries over the capture, each stored apart, in the common form."""
     out = scratch_path(spark, "query-suite")

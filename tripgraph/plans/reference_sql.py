@@ -569,8 +569,9 @@ FROM visits v LEFT JOIN (SELECT * FROM with_day WHERE NOT arrived) r
   ON v.s = r.s AND v.service_date = r.service_date AND r.micros <= v.arrival * 1000000
 QUALIFY row_number() OVER (PARTITION BY v.s, v.service_date ORDER BY r.micros DESC NULLS LAST, r.seq DESC) = 1"""
 
-TIMETABLE_AS_RUN = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS) + """
-, ran AS (SELECT DISTINCT i.trip_id, v.service_date FROM visits v JOIN st_index i ON v.s = i.stoptime),
+# Stop times of the trips that ran, as late as at the nearest visited stop time.
+RUNS = """
+ran AS (SELECT DISTINCT i.trip_id, v.service_date FROM visits v JOIN st_index i ON v.s = i.stoptime),
 served AS (
   SELECT r.service_date, i.*, v.lateness FROM ran r JOIN st_index i ON r.trip_id = i.trip_id
   LEFT JOIN visits v ON v.s = i.stoptime AND v.service_date = r.service_date
@@ -581,10 +582,24 @@ nearest AS (
               (SELECT arg_min(b.lateness, b.seq) FROM served b WHERE b.trip_id = a.trip_id AND b.service_date = a.service_date
                  AND b.seq > a.seq AND b.lateness IS NOT NULL) AS after
   FROM served a
-)
+)"""
+
+TIMETABLE_AS_RUN = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS, RUNS) + """
 SELECT service_date, trip, stoptime, stop, seq, arrival_secs + coalesce(before, after) AS arrival,
        departure_secs + coalesce(before, after) AS departure, lateness IS NOT NULL AS observed FROM nearest"""
 
+MISSED_CONNECTIONS = _with(CAPTURE_EVENTS, STOP_TIME_INDEX, VISITS, RUNS) + """
+, ends AS (SELECT trip_id, min(seq) AS first, max(seq) AS last FROM st_index GROUP BY trip_id),
+calls AS (SELECT n.*, e.first, e.last, coalesce(n.before, n.after) AS late FROM nearest n JOIN ends e ON n.trip_id = e.trip_id)
+SELECT x.stop, count(*) AS n_planned, count(*) FILTER (x.arrival_secs + x.late > y.departure_secs + y.late) AS n_missed
+FROM calls x JOIN calls y ON x.stop = y.stop AND x.service_date = y.service_date AND x.trip_id <> y.trip_id
+WHERE y.departure_secs - x.arrival_secs BETWEEN 1 AND 499 AND x.seq > x.first AND y.seq < y.last GROUP BY x.stop"""
+
+BENCHMARK_SCALE_UP = _with(CAPTURE_EVENTS) + f"""
+SELECT c AS copy, seq, ts, CASE WHEN starts_with(s, '{NS}stoptime/') THEN replace(s[:{len(NS) + 9}], 'stoptime/', 'stoptime/' || c || '-')
+         || s[{len(NS) + 10}:] ELSE c || '-' || s END AS s, p, o
+FROM events, range(3) r(c)"""
+
 DELAY_HISTORY = _with(CAPTURE_EVENTS) + f"""
 , reports AS (
   SELECT s, ts, o_num FROM events WHERE ts IS NOT NULL AND p = '{NS}hasDelay' AND o_kind = 'integer'
@@ -744,6 +759,8 @@ BY_QUERY = {
     "route_punctuality": ROUTE_PUNCTUALITY,
     "delay_forecast_error": DELAY_FORECAST_ERROR,
     "timetable_as_run": TIMETABLE_AS_RUN,
+    "missed_connections": MISSED_CONNECTIONS,
+    "benchmark_scale_up": BENCHMARK_SCALE_UP,
     "delay_history": DELAY_HISTORY,
     "feed_timetable_check": FEED_TIMETABLE_CHECK,
     "timetable_edition_diff": TIMETABLE_EDITION_DIFF,
