@@ -71,3 +71,32 @@ def test_search_of_few_or_no_rows(table):
     few = table.filter("vec_id < 4")
     assert nearest_vectors(few, few).count() == 12
     assert nearest_vectors(table.limit(0), few).count() == 0
+
+
+def test_each_length_is_searched_by_itself(spark, vectors):
+    # A third of the vectors has another length, and five have one of their own.
+    rows = [(i, v.tolist()[:16] if i % 3 == 0 else v.tolist()) for i, v in enumerate(vectors)]
+    rows += [(2000 + i, [float(i), 1.0]) for i in range(5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    length = {i: len(v) for i, v in rows}
+    found = {}
+    for r in nearest_vectors(table, table.filter("vec_id % 10 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert all(length[i] == length[q] for q, some in found.items() for i in some)
+    assert found.pop(2000) == {2001, 2002, 2003, 2004}
+    assert set(found) == set(range(0, len(vectors), 10)) and all(len(some) == 10 for some in found.values())
+    hits = 0
+    for q, some in found.items():
+        others = [i for i in range(len(vectors)) if length[i] == length[q] and i != q]
+        distance = ((vectors[others, :length[q]].astype(float) - vectors[q, :length[q]].astype(float)) ** 2).sum(axis=1)
+        hits += len(some & {others[i] for i in np.lexsort((others, distance))[:10]})
+    assert hits >= 0.9 * 10 * len(found)
+
+
+def test_queries_go_on_to_further_parts_until_they_hold_enough(spark):
+    # Nearly all rows are copies of one vector; the others lie in parts of very few rows.
+    rng = np.random.default_rng(2)
+    rows = [(i, [1.0, 2.0, 3.0, 4.0] if i >= 60 else (50 * rng.standard_normal(4)).tolist()) for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.filter("vec_id < 60"), recall=0.1).groupBy("query_id").count().collect()
+    assert len(found) == 60 and all(r["count"] == 10 for r in found)

@@ -9,6 +9,7 @@ measured on sampled vectors that the classifier has not seen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgraph.llm.vectors import is_usable, to_matrix
+from tripgraph.session import materialize
 
-_PARTS = 16
+_SAMPLE = 32768  # most rows that routers learn from
 _NEAR = 10  # neighbours in the graph
-_BLOCK = 8192  # vectors that a task ranks at a time
+_BLOCK = 65536  # most vectors that a task searches, on average
 
 
 @dataclass
@@ -74,7 +76,7 @@ def balanced_parts(neighbours: np.ndarray, start: np.ndarray, parts: int, rounds
     return part
 
 
-def fit_router(sample: np.ndarray, parts: int = _PARTS, recall: float = 0.97, seed: int = 0) -> Router:
+def fit_router(sample: np.ndarray, parts: int = 16, recall: float = 0.97, seed: int = 0) -> Router:
     """Learn parts from ``sample`` so that queries find ``recall`` of their nearest vectors.
 
     A fifth of the sample is held out to find the number of parts to search.
@@ -109,64 +111,88 @@ def fit_router(sample: np.ndarray, parts: int = _PARTS, recall: float = 0.97, se
     return router
 
 
-def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, sample: int = 4096, parts: int = _PARTS,
-                    recall: float = 0.97, identity: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def parts_for(rows: int) -> int:
+    """Parts for a table of so many rows: they grow with its square root, as far as a sample of _SAMPLE rows can teach."""
+    return min(max(16, math.isqrt(rows) // 8), _SAMPLE // 256)
+
+
+def _fit_routers(usable: DataFrame, parts: int, recall: float) -> dict[int, Router]:
+    """A router for each length of vector in a sample of 256 rows a part, chosen by a hash of their identity."""
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(256 * parts).toArrow()  # a bounded number of rows
+    sizes = sample.column("size").to_numpy()
+    return {size: fit_router(to_matrix(sample.filter(pa.array(sizes == size)).column("vector").combine_chunks(), size), parts, recall)
+            for size in np.unique(sizes).tolist()}
+
+
+def _route(routers: dict[int, Router], held: dict[int, np.ndarray] | None = None, least: int = 1):
+    """Send vectors to their most probable part or, with the rows ``held`` by each part, to as many parts as their router
+    asks for and further ones until these hold ``least`` rows. Vectors of a length without a router are all in part 0."""
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                some = batch.filter(pa.array(sizes == size))
+                order = np.zeros((some.num_rows, 1), dtype=np.int64)
+                wanted = np.ones(some.num_rows, dtype=np.int64)
+                if size in routers:
+                    order = routers[size].order(to_matrix(some.column("vector"), size))
+                    if held is not None:
+                        short = (np.cumsum(held[size][order], axis=1) < least).sum(axis=1) + 1
+                        wanted = np.maximum(short, routers[size].probes)
+                row, place = np.nonzero(np.arange(order.shape[1]) < wanted[:, None])
+                yield pa.RecordBatch.from_arrays([pa.array(order[row, place].astype(np.int32)),
+                                                  *(some.column(c).take(pa.array(row)) for c in ("size", "id", "vector"))],
+                                                 names=["part", "size", "id", "vector"])
+    return rows_of
+
+
+def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, parts: int | None = None, recall: float = 0.97,
+                    identity: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` from 1, ``identity`` and ``score``: for each of ``queries`` the ``count``
     nearest other rows found, by Euclidean distance in double precision, ties to the smaller identity.
 
-    The router learns from ``sample`` rows, chosen by a hash of their identity; all rows are indexed.
-    Vectors that are null, zero, or hold null or non-finite components take no part, nor do those whose
-    length is not the most frequent one. A part that holds very many rows is searched in several tasks.
+    Routers learn from a sample of 256 rows for each of the ``parts``; all rows are indexed. Vectors that are null, zero,
+    or hold null or non-finite components take no part. A vector's neighbours have its own length; lengths too rare to be
+    in the sample are searched whole. A query finds fewer than ``count`` rows only if its length has no more. Parts
+    that hold very many rows are searched in several tasks.
     """
-    usable = rows.filter(is_usable(vector)).select(F.col(identity).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
-    size = sizes["size"] if sizes else 1
-    usable = usable.filter(F.size("vector") == size)
-    asked = queries.filter(is_usable(vector) & (F.size(vector) == size)).select(
-        F.col(identity).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    chosen = usable.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()  # a bounded number of rows
-    router = fit_router(to_matrix(chosen.column("vector").combine_chunks(), size), parts, recall) if chosen.num_rows else None
-    probes = router.probes if router else 1
-    kind = usable.schema["vector"].dataType.simpleString()
-
-    def route(most: int):
-        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    order = router.order(to_matrix(batch.column("vector"), size))[:, :most]
-                    row = np.repeat(np.arange(batch.num_rows), order.shape[1])
-                    yield pa.RecordBatch.from_arrays([pa.array(order.ravel().astype(np.int32)),
-                                                      *(batch.column(c).take(pa.array(row)) for c in ("id", "vector"))],
-                                                     names=["part", "id", "vector"])
-        return rows_of
-
-    schema = f"part int, id bigint, vector {kind}"
-    placed = usable.mapInArrow(route(1), schema)
-    blocks = {r["part"]: -(-r["n"] // (8 * _BLOCK)) for r in placed.groupBy("part").agg(F.count("*").alias("n")).collect()}
-    number = F.get(F.array(*[F.lit(blocks.get(p, 1)) for p in range(parts)]), F.col("part"))
-    stored = placed.select("part", F.pmod(F.xxhash64("id"), number).cast("int").alias("block"), F.lit(True).alias("stored"),
-                           "id", "vector")
-    sent = asked.mapInArrow(route(probes), schema).select(
-        "part", F.explode(F.sequence(F.lit(0), number - 1)).alias("block"), F.lit(False).alias("stored"), "id", "vector")
+    def searchable(table: DataFrame) -> DataFrame:
+        return table.filter(is_usable(vector)).select(
+            F.size(vector).alias("size"), F.col(identity).cast("bigint").alias("id"), F.col(vector).alias("vector"))
+
+    usable = searchable(rows)
+    parts = parts or parts_for(usable.count())
+    routers = _fit_routers(usable, parts, recall)
+    schema = f"part int, size int, id bigint, vector {usable.schema['vector'].dataType.simpleString()}"
+    placed = usable.mapInArrow(_route(routers), schema)
+    counts = materialize(placed.groupBy("size", "part").agg(F.count("*").alias("n")), "part-sizes")
+    held = {size: np.zeros(router.weights.shape[1], dtype=np.int64) for size, router in routers.items()}
+    for r in counts.filter(F.col("size").isin(list(routers))).collect():  # a number for each part
+        held[r["size"]][r["part"]] = r["n"]
+    blocks = counts.select("size", "part", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
+    stored = placed.join(blocks, ["size", "part"]).select(
+        "size", "part", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), F.lit(True).alias("stored"), "id", "vector")
+    sent = searchable(queries).mapInArrow(_route(routers, held, count + 1), schema).join(blocks, ["size", "part"]).select(
+        "size", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(False).alias("stored"), "id", "vector")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[tuple[int, int], list[pa.RecordBatch]] = {}
+        current, waiting = None, []
         for batch in batches:  # the queries of a block come before its vectors
-            keys = batch.column("part").to_numpy().astype(np.int64) << 32 | batch.column("block").to_numpy()
-            for key in np.unique(keys).tolist():
-                some = batch.filter(pa.array(keys == key))
+            keys = np.column_stack([batch.column(c).to_numpy() for c in ("size", "part", "block")])
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]) if len(keys) else []
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                some = batch.slice(start, end - start)
+                if current != (key := tuple(keys[start].tolist())):
+                    current, waiting = key, []
                 is_stored = some.column("stored")
-                new = some.filter(pa.compute.invert(is_stored))
-                if new.num_rows:
-                    waiting = {k: v for k, v in waiting.items() if k == key}
-                    waiting.setdefault(key, []).append(new)
+                if (new := some.filter(pa.compute.invert(is_stored))).num_rows:
+                    waiting.append(new)
                 vectors = some.filter(is_stored)
-                for part in waiting.get(key, []):
-                    for at in range(0, vectors.num_rows, _BLOCK):
-                        yield _closest(part, vectors.slice(at, _BLOCK), size, count)
+                for asked in waiting if vectors.num_rows else []:
+                    yield _closest(asked, vectors, key[0], count)
 
-    found = stored.unionByName(sent).repartition("part", "block").sortWithinPartitions("part", "block", "stored").mapInArrow(
-        rank, "query_id bigint, id bigint, score double")
+    found = stored.unionByName(sent).repartition("size", "part", "block").sortWithinPartitions(
+        "size", "part", "block", "stored").mapInArrow(rank, "query_id bigint, id bigint, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.select("query_id", place.cast("int").alias("rank"), F.col("id").alias(identity), "score").filter(
         F.col("rank") <= count)
