@@ -1,5 +1,6 @@
 """Targets against a step-by-step division, copies against their expectation, and shards' evenness."""
 
+import os
 import random
 import re
 import zlib
@@ -79,3 +80,23 @@ def test_growing_moves_few_slots_and_maps_are_kept(spark, scratch):
     assert len(moved) < sharding.SLOTS / 6 and (grown.version, grown.shards) == (2, 9)
     sharding.save_map(spark, grown, scratch)
     assert sharding.load_map(spark, scratch, 2) == grown
+
+
+def test_next_run_edits_the_stored_map(spark, texts, scratch):
+    names = "doc_id long, text string, source string, shard string"
+    docs = spark.createDataFrame(texts, names)
+    shard_of = lambda rows: {r.doc_id: (r.shard, r.map_version) for r in rows.collect()}
+    first = shard_of(sharding.shard_by_bytes(docs, maps=scratch))
+    assert shard_of(sharding.shard_by_bytes(docs, maps=scratch)) == first and sharding.latest_map(spark, scratch).version == 1
+    os.makedirs(f"{scratch}/version=7")  # a map whose writing was cut off
+    more = docs.union(spark.createDataFrame([(5000 + i, "w " * 40, "new", "x") for i in range(200)], names))
+    rows = sharding.shard_by_bytes(more, maps=scratch).collect()
+    load = Counter()
+    for r in rows:
+        load[r.shard] += r.size
+    largest = max(r.size for r in rows)
+    assert max(load.values()) - min(load.values()) <= max(40, largest if largest > sum(load.values()) / 8 else 0)
+    moved = [r.doc_id for r in rows if r.doc_id in first and r.shard != first[r.doc_id][0]]
+    assert {r.map_version for r in rows} == {2} and len(moved) < len(first) / 4
+    fewer = sharding.shard_by_bytes(more, 5, maps=scratch).select("shard").distinct().collect()
+    assert sorted(r.shard for r in fewer) == list(range(5))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tripgraph.llm import (cosine_links, exact_copies, main_text, mixing, neighbours, packing, repeats, sharding,
                            simhash, tokens, toxicity, vector_codes)
 from tripgraph.llm.groups import with_group_totals
-from tripgraph.session import materialize, scratch_path
+from tripgraph.session import checkpoint_root, materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PADDING = 50256  # the first id that the vocabulary leaves free
@@ -83,9 +84,14 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.group_near_copies(documents(spark, data_dir))
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards of near-equal bytes; the slot maps are stored below the checkpoint folder."""
-    placed = sharding.shard_by_bytes(documents(spark, data_dir), maps=scratch_path(spark, "slot-maps"))
+def document_shards(spark: SparkSession, data_dir: str, maps: str | None = None) -> DataFrame:
+    """Eight shards of near-equal bytes.
+
+    The slot maps stay in the folder ``maps``, by default one for each ``data_dir`` below the checkpoint folder, and
+    the next run edits the newest one.
+    """
+    own = f"{checkpoint_root(spark)}/slot-maps/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    placed = sharding.shard_by_bytes(documents(spark, data_dir), maps=maps or own)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 

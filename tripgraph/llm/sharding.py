@@ -31,9 +31,10 @@ def first_map(shards: int, slots: int = SLOTS) -> SlotMap:
 
 def rebalance(old: SlotMap, loads: list[int], shards: int | None = None) -> SlotMap:
     """The next version of a map, with slots moved from the fullest to the emptiest shard while that
-    narrows their gap. ``loads`` has the bytes of each slot; ``shards`` may be more than before."""
+    narrows their gap. ``loads`` has the bytes of each slot; ``shards`` may be another number than before.
+    A map that can't be made more even is returned as it is."""
     shards = shards or old.shards
-    shard_of = list(old.shard_of)
+    shard_of = [shard % shards for shard in old.shard_of]  # with fewer shards than before, slots of the last ones move
     slots: list[set[int]] = [set() for _ in range(shards)]
     full = [0] * shards
     for slot, shard in enumerate(shard_of):
@@ -44,7 +45,8 @@ def rebalance(old: SlotMap, loads: list[int], shards: int | None = None) -> Slot
         gap = full[most] - full[least]
         fitting = [slot for slot in slots[most] if 0 < loads[slot] < gap]
         if not fitting:
-            return SlotMap(old.version + 1, shards, tuple(shard_of))
+            edited = (shards, tuple(shard_of)) != (old.shards, old.shard_of)
+            return SlotMap(old.version + 1, shards, tuple(shard_of)) if edited else old
         slot = min(fitting, key=lambda s: (abs(2 * loads[s] - gap), s))
         slots[most].remove(slot)
         slots[least].add(slot)
@@ -66,6 +68,15 @@ def load_map(spark: SparkSession, path: str, version: int) -> SlotMap:
     return SlotMap(version, rows[0]["shards"], tuple(r["shard"] for r in rows))
 
 
+def latest_map(spark: SparkSession, path: str) -> SlotMap | None:
+    """The newest map below ``path`` that was stored whole, or None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS")) or []
+    versions = [int(f.getPath().getParent().getName().removeprefix("version=")) for f in done]
+    return load_map(spark, path, max(versions)) if versions else None
+
+
 def with_slot(docs: DataFrame, slots: int = SLOTS, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """``identity``, ``size`` in UTF-8 bytes plus one, ``text_crc32`` and ``virtual_slot`` of each row.
     A null text has no bytes. Rows that share an identity, or have none, are told apart by their text."""
@@ -103,13 +114,18 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, slots: int = SLOTS, maps: s
                    identity: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``with_slot`` with ``shard``, ``slot`` and ``map_version``, for shards of near-equal bytes.
 
-    With a folder ``maps``, the first map and the balanced one are stored there. An empty table gives
-    no rows. Equal rows may swap places when the job is run again, which changes no result.
+    With a folder ``maps``, the newest map stored there is edited, so that rows move between shards only where loads have
+    become uneven, and the edited map is stored as the next version. Its number of slots then counts, not ``slots``.
+    An empty table gives no rows. Equal rows may swap places when the job is run again, which changes no result.
     """
-    placed = with_slot(docs, slots, identity, text)
-    loads, rows = slot_loads(placed, slots)
-    versions = [first := first_map(shards, slots), rebalance(first, loads)]
+    spark = docs.sparkSession
+    stored = latest_map(spark, maps) if maps else None
+    old = stored or first_map(shards, slots)
+    placed = with_slot(docs, len(old.shard_of), identity, text)
+    loads, rows = slot_loads(placed, len(old.shard_of))
+    new = rebalance(old, loads, shards)
     if maps:
-        for version in versions:
-            save_map(docs.sparkSession, version, maps)
-    return place(placed, versions[-1], rows, identity).withColumn("map_version", F.lit(versions[-1].version))
+        for version in [old, new] if new is not old else [old]:
+            if version is not stored:
+                save_map(spark, version, maps)
+    return place(placed, new, rows, identity).withColumn("map_version", F.lit(new.version))
