@@ -100,3 +100,16 @@ def test_queries_go_on_to_further_parts_until_they_hold_enough(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors(table, table.filter("vec_id < 60"), recall=0.1).groupBy("query_id").count().collect()
     assert len(found) == 60 and all(r["count"] == 10 for r in found)
+
+
+def test_pairs_just_above_the_limit_are_found(spark):
+    rng = np.random.default_rng(3)
+    first, away = rng.standard_normal((2, 4000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away -= (away * first).sum(axis=1, keepdims=True) * first
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = np.repeat([0.901, 0.92], 2000)[:, None]
+    second = cosine * first + np.sqrt(1 - cosine ** 2) * away
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate((first, second)))]
+    links = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert np.mean([links[i] > 0 for i in range(4000)]) >= 0.999

@@ -22,7 +22,7 @@ from tripgraph.llm.vectors import is_usable, to_matrix, unit
 from tripgraph.session import materialize
 
 _CODES = 256  # code words for a half: the square of it is the number of filters
-_SETS = 4  # independent sets of filters, which even out how well a vector is covered
+_SETS = 6  # independent sets of filters: a pair with a cosine of 0.9 shares none of a set in about one case of four
 _FILTERS = 8  # filters of a set that a vector is expected at
 _AT_LEAST = 4
 _TOGETHER = 1024  # vectors of a filter in one comparison
