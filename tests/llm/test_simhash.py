@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tripgraph.llm import simhash
 from tripgraph.llm.components import connected_components
@@ -60,3 +61,9 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     kept = simhash.drop_near_copies(docs.unionByName(docs.limit(5)))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(roots.values()))
     assert simhash.group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_variants_are_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("_print"))
+    plan = simhash.linked_prints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "Broadcast" not in plan
