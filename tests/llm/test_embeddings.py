@@ -1,8 +1,12 @@
 """Links against a comparison of all pairs, and recall of the search against brute force."""
 
+import os
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from tripgraph.llm import neighbours
 from tripgraph.llm.cosine_links import link_embeddings
 from tripgraph.llm.neighbours import nearest_vectors
 
@@ -113,3 +117,23 @@ def test_pairs_just_above_the_limit_are_found(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate((first, second)))]
     links = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert np.mean([links[i] > 0 for i in range(4000)]) >= 0.999
+
+
+def test_routers_learn_in_tasks(spark, monkeypatch, table):
+    here, fit = os.getpid(), neighbours.fit_router
+
+    def elsewhere(*args):
+        assert os.getpid() != here
+        return fit(*args)
+
+    monkeypatch.setattr(neighbours, "fit_router", elsewhere)
+    assert nearest_vectors(table, table.filter("vec_id = 0")).count() == 10
+
+
+def test_graph_of_a_sample_takes_little_memory():
+    some = np.random.default_rng(1).standard_normal((4000, 8))
+    tracemalloc.start()
+    assert neighbours._nearest(some, some, 11).shape == (4000, 11)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6  # all distances take 128 MB
