@@ -53,3 +53,16 @@ def test_no_vectors(spark):
     books = fit_codebooks(table)
     assert books.entries == {} and encode_vectors(table, books).count() == 0
     assert table.select(books.digests("embedding")).first()[0] is None
+
+
+def test_rounds_have_equally_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((300, 8)))],
+                                  "vec_id long, embedding array<double>").repartition(4)
+    spark.sparkContext.setJobGroup("codebooks", "")
+    fit_codebooks(table, parts=2, entries=4)
+    spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("codebooks") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(tasks) > 6 and max(tasks) <= 8  # as many as a shuffle has
