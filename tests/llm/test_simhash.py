@@ -67,3 +67,10 @@ def test_variants_are_never_broadcast(spark):
     prints = spark.range(1000).select(F.xxhash64("id").alias("_print"))
     plan = simhash.linked_prints(prints)._jdf.queryExecution().executedPlan().toString()
     assert "Generate explode" in plan and "Broadcast" not in plan
+
+
+def test_groups_are_never_broadcast(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"))
+    for found in (simhash.group_near_copies(docs), simhash.drop_near_copies(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
