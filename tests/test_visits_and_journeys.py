@@ -76,6 +76,17 @@ def test_nearest_place_equals_comparison_with_all(spark):
     assert nearest_place(table, known.limit(0), ["id"], "name").count() == 0
 
 
+def test_positions_are_not_sorted_out_one_by_one(spark):
+    rng = random.Random(7)
+    places = [(f"p{i}", 41.8 + rng.gauss(0, .003), -87.6 + rng.gauss(0, .003)) for i in range(2000)]
+    known = spark.createDataFrame(places, "name string, latitude double, longitude double")
+    spots = [(i, 41.8 + rng.gauss(0, .004), -87.6 + rng.gauss(0, .004)) for i in range(100)]
+    found = nearest_place(spark.createDataFrame(spots, "id long, latitude double, longitude double"), known, ["id"], "name")
+    assert "hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.id: r.distance_m for r in found.collect()}
+    assert got == pytest.approx({i: min(metres(p, q[1:]) for q in places) for i, *p in spots}, abs=1e-3)
+
+
 def test_every_position_has_its_nearest_stop(spark):
     d = oracle.data_dir("sf0.01")
     rows = jobs.vehicle_nearest_stop(spark, d)
