@@ -29,3 +29,16 @@ def test_rdfxml_descriptions_are_made_once(spark):
     found = export.rdfxml_documents(triples)
     assert "Join" not in physical(found)
     assert found.first().document.count("<rdf:Description") == 4
+
+
+def test_stop_times_of_runs_are_not_shuffled_one_by_one(spark):
+    index = spark.createDataFrame([(f"t_{n}", "t", n) for n in range(4)], "stoptime string, trip_id string, seq long")
+    seen = spark.createDataFrame([("t_1", 5), ("t_2", 9)], "stoptime string, lateness long").withColumn("service_date", F.lit("2026-01-12").cast("date"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = visits.runs(seen, index)
+        assert not re.search(r"hashpartitioning\(trip_id#\d+L?, service_date#\d+, seq", physical(found))
+        assert sorted((r.seq, r.known, r.observed) for r in found.collect()) == [(0, 5, False), (1, 5, True), (2, 9, True), (3, 9, False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
