@@ -42,3 +42,9 @@ def test_stop_times_of_runs_are_not_shuffled_one_by_one(spark):
         assert sorted((r.seq, r.known, r.observed) for r in found.collect()) == [(0, 5, False), (1, 5, True), (2, 9, True), (3, 9, False)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_repeats_in_windows_are_found_after_the_shuffle(spark):
+    found = window_triples(made_up_events(spark), 1)
+    assert "Aggregate" in physical(found) and "Aggregate" not in physical(found).split("Exchange")[-1]
+    assert found.count() == 12
