@@ -48,3 +48,9 @@ def test_repeats_in_windows_are_found_after_the_shuffle(spark):
     found = window_triples(made_up_events(spark), 1)
     assert "Aggregate" in physical(found) and "Aggregate" not in physical(found).split("Exchange")[-1]
     assert found.count() == 12
+
+
+def test_repeated_events_are_found_after_the_shuffle(spark):
+    found = ev.dedupe_events(made_up_events(spark))
+    assert "Aggregate" in physical(found) and "Aggregate" not in physical(found).split("Exchange")[-1]
+    assert sorted(r.seq for r in found.collect()) == [0, 3, 6, 9]

@@ -13,13 +13,14 @@ from tripgraph.operators.ordering import dense_index
 def dedupe_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One event per ``(s, p, o)``: the earliest (NULL time last), ties to the smallest ``seq``.
 
-    A single aggregation; the partial aggregate collapses repeats before the shuffle, and
-    the key includes the object, so a stop time reported often spreads over many keys.
+    Events are shuffled before the aggregation, as repeats are few: a task that reads a large file
+    would sort all its rows to find them. The key includes the object, so a stop time reported often
+    spreads over many keys.
     """
     keep = keep or ["seq", "ts"]
     first = F.min(F.struct(F.col("ts").isNull().alias("_late"), F.col("ts"), F.col("seq"),
                            *[F.col(c) for c in keep if c not in ("ts", "seq")]))
-    out = events.groupBy("s", "p", "o").agg(first.alias("_m"))
+    out = events.repartition("s", "p", "o").groupBy("s", "p", "o").agg(first.alias("_m"))
     return out.select(*[F.col(f"_m.{c}").alias(c) for c in keep], "s", "p", "o")
 
 
