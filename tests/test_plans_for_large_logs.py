@@ -54,3 +54,9 @@ def test_repeated_events_are_found_after_the_shuffle(spark):
     found = ev.dedupe_events(made_up_events(spark))
     assert "Aggregate" in physical(found) and "Aggregate" not in physical(found).split("Exchange")[-1]
     assert sorted(r.seq for r in found.collect()) == [0, 3, 6, 9]
+
+
+def test_set_union_is_shuffled_once_and_freed_of_repeats_after_that(spark):
+    found = suite.delays_and_arrivals_distinct(window_triples(made_up_events(spark), 1))
+    assert physical(found).count("Exchange") == 1 and "Aggregate" not in physical(found).split("Exchange")[-1]
+    assert found.count() == 12
