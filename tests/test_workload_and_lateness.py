@@ -91,3 +91,24 @@ def test_no_connection_is_missed_if_all_are_equally_late(spark):
                                                            F.lit(700).cast("long").alias("lateness"))
     got = visits.missed_connections(visits.runs(seen, index)).agg(F.sum("n_planned"), F.sum("n_missed")).first()
     assert got[0] > 0 and got[1] == 0
+
+
+def test_connections_at_busy_stops_are_counted_as_pair_by_pair(spark):
+    dice = random.Random(5)
+    calls = []  # made-up runs: few stops, many trips, some of which call at a stop twice
+    for trip in range(60):
+        for seq in range(4):
+            due = dice.randrange(-5, 900)
+            calls.append((dice.choice("AB"), f"t{trip}", seq, None if dice.random() < 0.05 else due, due + dice.randrange(40),
+                          dice.randrange(-300, 600), seq == 0, seq == 3))
+    driven = spark.createDataFrame(calls, "stop string, trip_id string, seq long, arrival_secs long, departure_secs long, known long, "
+                                   "first boolean, last boolean").withColumn("service_date", F.lit("2026-01-12").cast("date"))
+    for gap in (1, 2, 100, 500, 512):
+        want = {}
+        for x in calls:
+            for y in calls:
+                if x[0] == y[0] and x[1] != y[1] and not x[6] and not y[7] and x[3] is not None and 0 < y[4] - x[3] < gap:
+                    planned, missed = want.get(x[0], (0, 0))
+                    want[x[0]] = planned + 1, missed + (x[3] + x[5] > y[4] + y[5])
+        for busy in (0, 1000):
+            assert {r.stop: (r.n_planned, r.n_missed) for r in visits.missed_connections(driven, gap, busy).collect()} == want
