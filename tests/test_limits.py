@@ -117,3 +117,15 @@ def test_lagging_partitions_are_found(spark, scratch):
     stream = messages.decode_messages(messages.read_message_stream(spark, topic, max_files_per_trigger=1))
     ingest.run_event_dedup(stream, scratch + "/first", scratch + "/ckpt").awaitTermination()
     assert ingest.first_reports(spark, scratch + "/first").count() == 80
+
+
+def test_crowds_at_a_stop_are_dealt_without_losing_pairs(spark):
+    calls = [(f"st{n % 7}", 100 + n * 37 % 90) for n in range(40)] + [("alone", 120)]  # made-up arrivals of one window
+    triples = spark.createDataFrame([(0, s, suite.NS + "hasArrived", str(a), "integer", a) for s, a in sorted(set(calls))],
+                                    "window_start long, s string, p string, o string, o_kind string, o_num long")
+    profile = spark.createDataFrame([(s, "B" if s == "alone" else "A", "Alder") for s in sorted({s for s, _ in calls})],
+                                    "stoptime string, stop string, stop_name string")
+    want = sorted((a, b) for s, a in set(calls) for t, b in set(calls) if s != t and "alone" not in (s, t) and 0 < b - a < 20)
+    for share in (3, 1000):
+        found = suite.transfer_opportunities(triples, profile, max_gap=20, share=share)
+        assert sorted((r.arrival1, r.arrival2) for r in found.collect()) == want
