@@ -7,6 +7,9 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import oracle
+from tripgraph import vocab
+from tripgraph.operators.graph import TRIPLE_DDL
+from tripgraph.sources.ntriples import parse_rdfxml_documents
 from tripgraph.functions import terms
 from tripgraph.operators import events as ev
 from tripgraph.operators.ordering import dense_index
@@ -133,3 +136,10 @@ def test_successor_matches_brute_force(spark, points, probes, parts):
     got = {r.id: r.succ for r in successor(pts, prb).collect()}
     want = {i: min((p for p in points if p >= q), default=None) for i, q in enumerate(probes)}
     assert got == want
+
+
+def test_names_that_look_like_rdfxml_attributes_stay_names(spark):
+    names = [' rdf:resource="x"', " rdf:datatype=", "a > b </tg:hasName> & c", "", "two\nlines"]  # made up for this test
+    triples = spark.createDataFrame([(f"s{n}", vocab.DEFAULT_NS + "hasName", name, "string", None) for n, name in enumerate(names)], TRIPLE_DDL)
+    docs = export.rdfxml_documents(triples).select("document")
+    assert sorted(map(tuple, parse_rdfxml_documents(docs, "document").collect())) == sorted(map(tuple, triples.collect()))

@@ -78,6 +78,8 @@ def _xml_unescape(c):
 
 _DESCRIPTION = r'(?s)<rdf:Description rdf:about="([^"]*)">(.*?)</rdf:Description>'
 _PROPERTY = (r'(?s)<(\w+):(\w+)(?: rdf:resource="([^"]*)"/>| rdf:datatype="([^"]*)">(.*?)</\1:\2>|>(.*?)</\1:\2>)')
+# The opening of a property up to its '>' or '/>': name and, if any, its one attribute.
+_OPENING = r'^<\w+:\w+(?: rdf:\w+="[^"]*")?'
 
 
 def parse_rdfxml_documents(docs: DataFrame, column: str = "value") -> DataFrame:
@@ -91,21 +93,21 @@ def parse_rdfxml_documents(docs: DataFrame, column: str = "value") -> DataFrame:
     split = docs.select(
         F.regexp_extract(doc, r'xmlns:(?!rdf=)(\w+)="([^"]*)"', 2).alias("ns_iri"),
         F.regexp_extract_all(doc, F.lit(_DESCRIPTION), 0).alias("ds"))
-    prefixed = split.select("ns_iri", F.explode("ds").alias("d"))
-    props = prefixed.select(
-        "ns_iri",
+    # What many rows need of a description or property is a generator's output, so it is worked out once for them.
+    described = split.select("ns_iri", F.explode("ds").alias("d")).select("ns_iri", F.inline(F.array(F.struct(
         _xml_unescape(F.regexp_extract("d", _DESCRIPTION, 1)).alias("s"),
-        F.explode(F.regexp_extract_all(F.regexp_extract("d", _DESCRIPTION, 2), F.lit(_PROPERTY), 0)).alias("prop"))
-    name = F.regexp_extract("prop", _PROPERTY, 2)
-    resource = F.regexp_extract("prop", _PROPERTY, 3)
-    datatype = F.regexp_extract("prop", _PROPERTY, 4)
-    typed_text = F.regexp_extract("prop", _PROPERTY, 5)
-    plain_text = F.regexp_extract("prop", _PROPERTY, 6)
-    is_iri = F.col("prop").contains("rdf:resource=")
-    is_typed = F.col("prop").contains("rdf:datatype=")
-    o = (F.when(is_iri, _xml_unescape(resource)).when(is_typed, _xml_unescape(typed_text))
-         .otherwise(_xml_unescape(plain_text)))
-    kind = (F.when(is_iri, F.lit("iri")).when(is_typed & (datatype == vocab.XSD_INTEGER), F.lit("integer"))
+        F.regexp_extract_all(F.regexp_extract("d", _DESCRIPTION, 2), F.lit(_PROPERTY), 0).alias("found")))))
+    props = described.select("ns_iri", "s", F.explode("found").alias("prop")).select(
+        "ns_iri", "s", "prop", F.inline(F.array(F.struct(F.regexp_extract("prop", _OPENING, 0).alias("opening")))))
+    tag = F.substring_index(F.substring("opening", 2, 1 << 30), " ", 1)
+    name = F.substring_index(tag, ":", -1)
+    attribute = F.substring_index(F.substring_index("opening", '"', 2), '"', -1)
+    n = F.length("opening")
+    text = F.substring(F.col("prop"), n + 2, F.length("prop") - n - F.length(tag) - 4)  # without '>' and '</tag>'
+    is_iri = F.col("opening").contains(" rdf:resource=")
+    is_typed = F.col("opening").contains(" rdf:datatype=")
+    o = _xml_unescape(F.when(is_iri, attribute).otherwise(text))
+    kind = (F.when(is_iri, F.lit("iri")).when(is_typed & (attribute == vocab.XSD_INTEGER), F.lit("integer"))
             .otherwise(F.lit("string")))
     return (
         props.select("s", F.concat("ns_iri", name).alias("p"), o.alias("o"), kind.alias("o_kind"))
