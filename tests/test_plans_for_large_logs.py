@@ -60,3 +60,8 @@ def test_set_union_is_shuffled_once_and_freed_of_repeats_after_that(spark):
     found = suite.delays_and_arrivals_distinct(window_triples(made_up_events(spark), 1))
     assert physical(found).count("Exchange") == 1 and "Aggregate" not in physical(found).split("Exchange")[-1]
     assert found.count() == 12
+
+
+def test_partitions_full_of_iris_are_not_merged(spark):
+    found = physical(window_triples(made_up_events(spark), 1))
+    assert "REPARTITION_BY_NUM" in found and "REPARTITION_BY_COL" not in found
