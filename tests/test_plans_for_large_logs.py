@@ -65,3 +65,11 @@ def test_set_union_is_shuffled_once_and_freed_of_repeats_after_that(spark):
 def test_partitions_full_of_iris_are_not_merged(spark):
     found = physical(window_triples(made_up_events(spark), 1))
     assert "REPARTITION_BY_NUM" in found and "REPARTITION_BY_COL" not in found
+
+
+def test_reports_are_summed_up_before_they_meet_their_routes(spark):
+    events = made_up_events(spark)
+    routes = spark.createDataFrame([("st0", "r"), ("st1", "r"), ("st2", "q")], "stoptime string, route string")
+    found = suite.route_summary(window_triples(events, 3600), routes)
+    assert "Aggregate" in physical(found).split("Join")[-1].split("REPARTITION_BY_NUM")[1]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("q", 1, 1, 0), ("r", 2, 2, 1)]
