@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 import oracle
 from tripgraph import vocab
-from tripgraph.operators.graph import TRIPLE_DDL
-from tripgraph.sources.ntriples import parse_rdfxml_documents
 from tripgraph.functions import terms
 from tripgraph.operators import events as ev
+from tripgraph.operators.graph import TRIPLE_DDL
 from tripgraph.operators.ordering import dense_index
 from tripgraph.plans import jobs
 from tripgraph.sinks import export
 from tripgraph.sources import capture
-from tripgraph.sources.ntriples import parse_ntriples, read_ntriples
+from tripgraph.sources.ntriples import parse_ntriples, parse_rdfxml_documents, read_ntriples
 
 
 def test_ntriples_round_trip_equals_graph(spark, scratch):
